@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import money_total, year_month
 from farebox.settings import DEFAULT_PARAMS, WEEKDAY_NAMES, StudyParams
 
-TRIPS = F.count(F.lit(1)).alias("trips")
+
+def _trips():
+    return F.count(F.lit(1)).alias("trips")
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
     """Trips per local pickup hour of day, ascending."""
-    return trips.groupBy("pickup_hour").agg(TRIPS).orderBy("pickup_hour")
+    return trips.groupBy("pickup_hour").agg(_trips()).orderBy("pickup_hour")
 
 
 def trips_by_weekday(trips: DataFrame) -> DataFrame:
     """Trips per weekday (1 = Sunday) with a short label, ascending."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return (
-        trips.groupBy("pickup_weekday").agg(TRIPS)
+        trips.groupBy("pickup_weekday").agg(_trips())
         .withColumn("weekday_name", F.element_at(names, F.col("pickup_weekday")))
         .orderBy("pickup_weekday")
     )
@@ -34,14 +36,14 @@ def trips_by_weekday(trips: DataFrame) -> DataFrame:
 
 def trips_by_period(trips: DataFrame) -> DataFrame:
     """Trips before (false) and after (true) the toll start."""
-    return trips.groupBy("post_congestion_pricing").agg(TRIPS).orderBy("post_congestion_pricing")
+    return trips.groupBy("post_congestion_pricing").agg(_trips()).orderBy("post_congestion_pricing")
 
 
 def revenue_by_borough(trips: DataFrame) -> DataFrame:
     """Revenue (exact cents, rounded half up) and trips per borough, highest revenue first."""
     return (
         trips.groupBy("pickup_borough")
-        .agg(money_total("total_amount").alias("revenue"), TRIPS)
+        .agg(money_total("total_amount").alias("revenue"), _trips())
         .orderBy(F.desc("revenue"), F.asc_nulls_first("pickup_borough"))
     )
 
@@ -68,7 +70,7 @@ def avg_distance_by_borough(trips: DataFrame) -> DataFrame:
 def monthly_trips(trips: DataFrame) -> DataFrame:
     """Trips per pickup month."""
     return (
-        trips.groupBy("pickup_year", "pickup_month").agg(TRIPS)
+        trips.groupBy("pickup_year", "pickup_month").agg(_trips())
         .withColumn("year_month", year_month())
         .orderBy("pickup_year", "pickup_month")
     )
@@ -78,7 +80,7 @@ def airport_monthly(trips: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> D
     """Monthly pickups at each airport zone (exact names)."""
     return (
         trips.filter(F.col("pickup_zone_name").isin(list(params.airport_zones)))
-        .groupBy("pickup_year", "pickup_month", "pickup_zone_name").agg(TRIPS)
+        .groupBy("pickup_year", "pickup_month", "pickup_zone_name").agg(_trips())
         .select("pickup_year", "pickup_month", "trips", year_month().alias("year_month"), "pickup_zone_name")
         .orderBy("pickup_year", "pickup_month", "pickup_zone_name")
     )
@@ -97,7 +99,7 @@ def outer_borough_monthly(trips: DataFrame) -> DataFrame:
     """Monthly pickups per borough other than Manhattan (null boroughs left out)."""
     return (
         trips.filter(F.col("pickup_borough").isNotNull() & (F.col("pickup_borough") != "Manhattan"))
-        .groupBy("pickup_year", "pickup_month", "pickup_borough").agg(TRIPS)
+        .groupBy("pickup_year", "pickup_month", "pickup_borough").agg(_trips())
         .select("pickup_year", "pickup_month", "trips", year_month().alias("year_month"), "pickup_borough")
         .orderBy("pickup_year", "pickup_month", "pickup_borough")
     )
@@ -118,7 +120,7 @@ def _top_ten(grouped: DataFrame, measure: str, n: int = 10) -> DataFrame:
 
 def top_zones_by_trips(trips: DataFrame, n: int = 10) -> DataFrame:
     """The busiest (zone name, borough) groups; ties by name then borough, nulls last."""
-    return _top_ten(trips.groupBy("pickup_zone_name", "pickup_borough").agg(TRIPS), "trips", n)
+    return _top_ten(trips.groupBy("pickup_zone_name", "pickup_borough").agg(_trips()), "trips", n)
 
 
 def top_zones_by_revenue(trips: DataFrame, n: int = 10) -> DataFrame:

@@ -13,14 +13,16 @@ from farebox.functions.columns import hour_start, money_total, pearson, seconds_
 from farebox.operators.joins import broadcast_if_small
 from farebox.settings import DEFAULT_PARAMS, StudyParams
 
-TRIPS = F.count(F.lit(1)).alias("trips")
+
+def _trips():
+    return F.count(F.lit(1)).alias("trips")
 
 
 def crz_monthly(trips: DataFrame) -> DataFrame:
     """Monthly trips and revenue inside and outside the congestion zone (null flag its own group)."""
     return (
         trips.groupBy("pickup_year", "pickup_month", "pickup_is_crz_zone")
-        .agg(TRIPS, money_total("total_amount").alias("revenue"))
+        .agg(_trips(), money_total("total_amount").alias("revenue"))
         .withColumn("year_month", year_month())
         .orderBy("pickup_year", "pickup_month", "pickup_is_crz_zone")
     )
@@ -61,7 +63,7 @@ def boundary_trips(trips: DataFrame, band: DataFrame) -> DataFrame:
 def monthly_counts(trips: DataFrame) -> DataFrame:
     """Trips per pickup month with its 'YYYY-MM' label."""
     return (
-        trips.groupBy("pickup_year", "pickup_month").agg(TRIPS)
+        trips.groupBy("pickup_year", "pickup_month").agg(_trips())
         .withColumn("year_month", year_month())
         .orderBy("pickup_year", "pickup_month")
     )
@@ -103,7 +105,7 @@ def crz_trip_mix(related: DataFrame) -> DataFrame:
         .agg(
             F.round(F.avg(F.col("trip_distance").try_cast("decimal(20,4)")), 3).cast("double").alias("avg_distance_mi"),
             F.round(mean_minutes, 2).cast("double").alias("avg_duration_min"),
-            TRIPS,
+            _trips(),
         )
         .orderBy("post_congestion_pricing")
     )
@@ -113,7 +115,7 @@ def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips per wall-clock hour and congestion flag; hours without trips have no row."""
     return (
         trips.groupBy(hour_start("tpep_pickup_datetime").alias("hr"), "pickup_is_crz_zone")
-        .agg(TRIPS)
+        .agg(_trips())
         .select("hr", F.hour("hr").alias("hour_of_day"), "pickup_is_crz_zone", "trips")
     )
 

@@ -28,6 +28,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.projection import LambertConic
+from farebox.session import shared_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the shared checkpoint folder and cut its lineage.
+
+    Geometry intermediates are reused by several branches of the overlay plan;
+    checkpointing them once keeps every branch from recomputing the parsing,
+    projection and edge explosion, and survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 EDGE_KEY_COLUMNS = ("gkey", "eid", "lx", "ly", "rx", "ry", "c1", "c2")
 
@@ -198,7 +210,7 @@ def layered_areas(edges: DataFrame, max_strips: int = 65536) -> DataFrame:
 
     ``edges`` has ``gkey, eid, lx, ly, rx, ry, c1, c2`` with ``lx < rx``.
     """
-    edges = edges.select(*EDGE_KEY_COLUMNS)
+    edges = materialize(edges.select(*EDGE_KEY_COLUMNS))
     cuts = (
         edges.select("gkey", F.col("lx").alias("x"))
         .unionByName(edges.select("gkey", F.col("rx").alias("x")))
@@ -206,7 +218,7 @@ def layered_areas(edges: DataFrame, max_strips: int = 65536) -> DataFrame:
         .distinct()
     )
     by_x = Window.partitionBy("gkey").orderBy("x")
-    ranked = cuts.withColumn("idx", F.dense_rank().over(by_x))
+    ranked = materialize(cuts.withColumn("idx", F.dense_rank().over(by_x)))
     slabs = ranked.withColumn("xb", F.lead("x").over(by_x)).filter(F.col("xb").isNotNull()).select(
         "gkey", "idx", F.col("x").alias("xa"), "xb"
     )
@@ -319,11 +331,11 @@ def zone_overlap_fraction(zones: DataFrame, boundary: DataFrame, projection: Lam
     already planar).
     """
     zone_rings = ring_rows(zones.select("LocationID", "shape_id", "polygons"), ["LocationID", "shape_id"])
-    zone_edges = edge_rows(zone_rings, ["LocationID", "shape_id"], "z").select(
+    zone_edges = materialize(edge_rows(zone_rings, ["LocationID", "shape_id"], "z").select(
         F.col("LocationID").alias("gkey"), "eid", "lx", "ly", "rx", "ry",
         F.col("c").alias("c1"), F.lit(0.0).alias("c2"),
-    )
-    boundary_edges = edge_rows(boundary_rings(boundary, projection), ["feature_id"], "b")
+    ))
+    boundary_edges = materialize(edge_rows(boundary_rings(boundary, projection), ["feature_id"], "b"))
     width = zone_edges.groupBy("gkey").agg((F.max("rx") - F.min("lx")).alias("w")).agg(F.avg("w")).first()[0]
     strip_width = float(width) if width and width > 0 else 1.0
     relevant = _relevant_boundary_edges(zone_edges, boundary_edges, strip_width)

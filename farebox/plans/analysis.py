@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import demand, policy
-from farebox.plans.study import TripStudy
+from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.plans.weather import study_weather
 
 
@@ -189,3 +189,80 @@ def congestion_toll_study(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(rows(corr, "weather_correlation", flag_label, F.lit("all"),
                           ["corr_precipitation", "corr_temperature", "corr_snowfall"]))
     )
+
+
+# Reference SQL (DuckDB) for the jobs that need no zone flag, over views named
+# after the tables; ``processed`` there is the processed trips without the flag.
+TRIPS_BY_HOUR_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_hour, count(*) AS trips FROM processed GROUP BY pickup_hour ORDER BY pickup_hour
+"""
+
+TRIPS_BY_WEEKDAY_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_weekday, count(*) AS trips,
+       ['Sun', 'Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat'][pickup_weekday] AS weekday_name
+FROM processed GROUP BY pickup_weekday ORDER BY pickup_weekday
+"""
+
+TRIPS_BY_PERIOD_SQL = STUDY_TRIPS_SQL + """
+SELECT post_congestion_pricing, count(*) AS trips FROM processed
+GROUP BY post_congestion_pricing ORDER BY post_congestion_pricing
+"""
+
+REVENUE_BY_BOROUGH_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_borough, CAST(round(sum(CAST(total_amount AS DECIMAL(18, 2))), 2) AS DOUBLE) AS revenue,
+       count(*) AS trips
+FROM processed GROUP BY pickup_borough ORDER BY revenue DESC, pickup_borough NULLS FIRST
+"""
+
+AVG_DISTANCE_SQL = STUDY_TRIPS_SQL + """
+SELECT round(avg(CAST(trip_distance AS DECIMAL(20, 4))), 2) AS avg_trip_distance_mi FROM processed
+"""
+
+AVG_DISTANCE_BY_BOROUGH_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_borough, round(avg(CAST(trip_distance AS DECIMAL(20, 4))), 2) AS avg_trip_distance_mi
+FROM processed GROUP BY pickup_borough ORDER BY avg_trip_distance_mi DESC, pickup_borough NULLS FIRST
+"""
+
+MONTHLY_TRIPS_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_year, pickup_month, count(*) AS trips, printf('%04d-%02d', pickup_year, pickup_month) AS year_month
+FROM processed GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month
+"""
+
+AIRPORT_MONTHLY_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_year, pickup_month, count(*) AS trips, printf('%04d-%02d', pickup_year, pickup_month) AS year_month,
+       pickup_zone_name
+FROM processed WHERE pickup_zone_name IN ('JFK Airport', 'LaGuardia Airport', 'Newark Airport')
+GROUP BY pickup_year, pickup_month, pickup_zone_name ORDER BY pickup_year, pickup_month, pickup_zone_name
+"""
+
+OUTER_BOROUGH_MONTHLY_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_year, pickup_month, count(*) AS trips, printf('%04d-%02d', pickup_year, pickup_month) AS year_month,
+       pickup_borough
+FROM processed WHERE pickup_borough IS NOT NULL AND pickup_borough <> 'Manhattan'
+GROUP BY pickup_year, pickup_month, pickup_borough ORDER BY pickup_year, pickup_month, pickup_borough
+"""
+
+OUTER_BOROUGH_PIVOT_SQL = STUDY_TRIPS_SQL + """
+, outer_monthly AS (
+    SELECT printf('%04d-%02d', pickup_year, pickup_month) AS year_month, pickup_borough, count(*) AS trips
+    FROM processed WHERE pickup_borough IS NOT NULL AND pickup_borough <> 'Manhattan'
+    GROUP BY ALL
+)
+SELECT year_month,
+       CAST(sum(CASE WHEN pickup_borough = 'Bronx' THEN trips END) AS BIGINT) AS Bronx,
+       CAST(sum(CASE WHEN pickup_borough = 'Brooklyn' THEN trips END) AS BIGINT) AS Brooklyn
+FROM outer_monthly GROUP BY year_month ORDER BY year_month
+"""
+
+TOP_ZONES_BY_TRIPS_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_zone_name, pickup_borough, count(*) AS trips
+FROM processed GROUP BY pickup_zone_name, pickup_borough
+ORDER BY trips DESC, pickup_zone_name NULLS LAST, pickup_borough NULLS LAST LIMIT 10
+"""
+
+TOP_ZONES_BY_REVENUE_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_zone_name, pickup_borough,
+       CAST(round(sum(CAST(total_amount AS DECIMAL(18, 2))), 2) AS DOUBLE) AS revenue
+FROM processed GROUP BY pickup_zone_name, pickup_borough
+ORDER BY revenue DESC, pickup_zone_name NULLS LAST, pickup_borough NULLS LAST LIMIT 10
+"""

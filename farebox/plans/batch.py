@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import cleaning, demand, enrich, suites
-from farebox.plans.study import TripStudy
+from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.plans.weather import study_weather
 from farebox.session import fresh_dir
 from farebox.sources import processed as published
@@ -211,3 +211,79 @@ def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     path = published.staging_path(spark, fresh_dir(spark, "partitioned_trips"))
     published.write_partitioned(study.processed, path)
     return published.scan_partitioned(spark, path)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+CLEAN_TRIPS_SQL = STUDY_TRIPS_SQL + "SELECT * FROM clean"
+
+VIOLATION_REPORT_SQL = STUDY_TRIPS_SQL + """
+, counts AS (
+    SELECT count_if(invalid_zone) AS invalid_zone, count_if(negative_fare) AS negative_fare,
+           count_if(negative_distance) AS negative_distance,
+           count_if(dropoff_before_pickup) AS dropoff_before_pickup, count_if(bad_timestamp) AS bad_timestamp,
+           count(*) AS input,
+           count_if(NOT (invalid_zone OR negative_fare OR negative_distance OR dropoff_before_pickup
+                         OR bad_timestamp)) AS kept,
+           count_if((invalid_zone OR negative_fare OR negative_distance OR dropoff_before_pickup
+                     OR bad_timestamp) IS NULL) AS undecided
+    FROM rule_flags
+), measures AS (
+    SELECT 0 AS ordinal, 'invalid_zone' AS measure, invalid_zone AS n, input FROM counts
+    UNION ALL SELECT 1, 'negative_fare', negative_fare, input FROM counts
+    UNION ALL SELECT 2, 'negative_distance', negative_distance, input FROM counts
+    UNION ALL SELECT 3, 'dropoff_before_pickup', dropoff_before_pickup, input FROM counts
+    UNION ALL SELECT 4, 'bad_timestamp', bad_timestamp, input FROM counts
+    UNION ALL SELECT 5, 'input', input, input FROM counts
+    UNION ALL SELECT 6, 'dropped', input - kept, input FROM counts
+    UNION ALL SELECT 7, 'undecided', undecided, input FROM counts
+    UNION ALL SELECT 8, 'kept', kept, input FROM counts
+)
+SELECT measure, CAST(n AS BIGINT) AS rows,
+       CASE WHEN input > 0 THEN CAST(round(CAST(n AS DECIMAL(38, 6)) * 100 / input, 2) AS DOUBLE) END AS percent
+FROM measures ORDER BY ordinal
+"""
+
+
+def _rule_sql(rule: str) -> str:
+    return STUDY_TRIPS_SQL + f"""
+SELECT * EXCLUDE (invalid_zone, negative_fare, negative_distance, dropoff_before_pickup, bad_timestamp)
+FROM rule_flags WHERE {rule}
+"""
+
+
+RULE_INVALID_ZONE_SQL = _rule_sql("invalid_zone")
+RULE_NEGATIVE_FARE_SQL = _rule_sql("negative_fare")
+RULE_NEGATIVE_DISTANCE_SQL = _rule_sql("negative_distance")
+RULE_DROPOFF_BEFORE_PICKUP_SQL = _rule_sql("dropoff_before_pickup")
+RULE_BAD_TIMESTAMP_SQL = _rule_sql("bad_timestamp")
+
+FILL_NULLS_SQL = STUDY_TRIPS_SQL + """
+SELECT * REPLACE (
+    CASE WHEN passenger_count IS NULL OR isnan(passenger_count) THEN 1.0 ELSE passenger_count END AS passenger_count,
+    CASE WHEN RatecodeID IS NULL OR isnan(RatecodeID) THEN 99.0 ELSE RatecodeID END AS RatecodeID,
+    coalesce(store_and_fwd_flag, 'U') AS store_and_fwd_flag,
+    CASE WHEN congestion_surcharge IS NULL OR isnan(congestion_surcharge) THEN 0.0
+         ELSE congestion_surcharge END AS congestion_surcharge,
+    CASE WHEN airport_fee IS NULL OR isnan(airport_fee) THEN 0.0 ELSE airport_fee END AS airport_fee,
+    CASE WHEN cbd_congestion_fee IS NULL OR isnan(cbd_congestion_fee) THEN 0.0
+         ELSE cbd_congestion_fee END AS cbd_congestion_fee)
+FROM harmonized
+"""
+
+CALENDAR_FEATURES_SQL = STUDY_TRIPS_SQL + """
+SELECT *, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_weekday,
+       dayofweek(tpep_pickup_datetime) IN (0, 6) AS pickup_is_weekend,
+       CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month
+FROM clean
+"""
+
+POLICY_PERIOD_FLAG_SQL = STUDY_TRIPS_SQL + """
+SELECT *, tpep_pickup_datetime >= TIMESTAMP '2025-01-05 00:00:00' AS post_congestion_pricing FROM clean
+"""
+
+JOIN_ZONE_LOOKUP_SQL = STUDY_TRIPS_SQL + """
+SELECT c.*, z.Borough AS pickup_borough, z.Zone AS pickup_zone_name
+FROM clean c LEFT JOIN zone_lookup z ON c.PULocationID = z.LocationID
+"""

@@ -9,7 +9,7 @@ from farebox.functions.columns import percent_half_up
 from farebox.operators import quality, suites
 from farebox.operators.enrich import PROCESSED_NAMES
 from farebox.plans.batch import run_batch
-from farebox.plans.study import TripStudy
+from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.session import Tables, fresh_dir
 from farebox.sources import processed as published
 from farebox.sources import trips
@@ -83,7 +83,7 @@ def raw_schema_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_validity_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five validity checks per monthly file, with counts."""
     frames = [suites.raw_validity_suite(t) for t in Tables(spark, data_dir).trip_tables().values()]
-    return trips.union_eras(frames).orderBy("source_file", "check")
+    return trips.union_eras(frames).orderBy("source_file", "ordinal").drop("ordinal")
 
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +182,78 @@ def audit_verdict(spark: SparkSession, data_dir: str, enforce: bool = True) -> D
     if enforce and not success:
         raise AuditFailed(f"audit failed: {verdict.first().asDict()}")
     return verdict
+
+
+# Reference SQL (DuckDB) for the checks that need no zone flag.
+CHECK_ROW_COUNT_SQL = STUDY_TRIPS_SQL + """
+SELECT 'row_count' AS "check", count(*) AS rows, count(*) >= 1 AS success FROM processed
+"""
+
+CHECK_PAIR_ORDER_SQL = STUDY_TRIPS_SQL + """
+, counted AS (
+    SELECT count(*) AS element_count,
+           count_if(tpep_dropoff_datetime IS NULL AND tpep_pickup_datetime IS NULL) AS missing_count,
+           count_if(NOT (tpep_dropoff_datetime IS NULL AND tpep_pickup_datetime IS NULL)
+                    AND ((tpep_dropoff_datetime IS NULL) <> (tpep_pickup_datetime IS NULL)
+                         OR coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false))) AS unexpected_count
+    FROM processed
+)
+SELECT 'pair:tpep_dropoff_datetime>=tpep_pickup_datetime' AS "check", element_count, missing_count,
+       unexpected_count,
+       CASE WHEN element_count - missing_count > 0
+            THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM counted
+"""
+
+RECONCILE_COUNTS_SQL = STUDY_TRIPS_SQL + """
+, counted AS (SELECT (SELECT count(*) FROM all_months) AS raw_rows, (SELECT count(*) FROM processed) AS processed_rows)
+SELECT raw_rows, processed_rows, raw_rows - processed_rows AS dropped,
+       CASE WHEN raw_rows > 0
+            THEN CAST(round(CAST(raw_rows - processed_rows AS DECIMAL(38, 6)) * 100 / raw_rows, 2) AS DOUBLE)
+       END AS dropped_percent
+FROM counted
+"""
+
+PARTITION_PROFILE_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_year, pickup_month, count(*) AS rows, count(*) < 1000000 AS low
+FROM processed GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month
+"""
+
+RAW_VALIDITY_SUITE_SQL = """
+WITH raw AS (
+    SELECT source_file, PULocationID, DOLocationID, fare_amount, trip_distance,
+           tpep_pickup_datetime, tpep_dropoff_datetime FROM trips_2023
+    UNION ALL SELECT source_file, PULocationID, DOLocationID, fare_amount, trip_distance,
+           tpep_pickup_datetime, tpep_dropoff_datetime FROM trips_2024
+    UNION ALL SELECT source_file, PULocationID, DOLocationID, fare_amount, trip_distance,
+           tpep_pickup_datetime, tpep_dropoff_datetime FROM trips_2025
+), per_check AS (
+    SELECT source_file, 'PULocationID between 1 and 265' AS "check", count(*) AS element_count,
+           count_if(PULocationID IS NULL) AS missing_count,
+           count_if(PULocationID < 1 OR PULocationID > 265) AS unexpected_count
+    FROM raw GROUP BY source_file
+    UNION ALL
+    SELECT source_file, 'DOLocationID between 1 and 265', count(*), count_if(DOLocationID IS NULL),
+           count_if(DOLocationID < 1 OR DOLocationID > 265)
+    FROM raw GROUP BY source_file
+    UNION ALL
+    SELECT source_file, 'fare_amount >= 0', count(*), count_if(fare_amount IS NULL), count_if(fare_amount < 0)
+    FROM raw GROUP BY source_file
+    UNION ALL
+    SELECT source_file, 'trip_distance >= 0', count(*), count_if(trip_distance IS NULL), count_if(trip_distance < 0)
+    FROM raw GROUP BY source_file
+    UNION ALL
+    SELECT source_file, 'dropoff >= pickup', count(*),
+           count_if(tpep_pickup_datetime IS NULL AND tpep_dropoff_datetime IS NULL),
+           count_if(NOT (tpep_pickup_datetime IS NULL AND tpep_dropoff_datetime IS NULL)
+                    AND ((tpep_pickup_datetime IS NULL) <> (tpep_dropoff_datetime IS NULL)
+                         OR coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false)))
+    FROM raw GROUP BY source_file
+)
+SELECT source_file, "check", element_count, missing_count, unexpected_count,
+       CASE WHEN element_count - missing_count > 0
+            THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM per_check ORDER BY source_file, "check"
+"""

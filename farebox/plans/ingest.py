@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.plans.study import TripStudy
+from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.session import Tables
 from farebox.settings import DEFAULT_PARAMS
 from farebox.sources import manifest, trips
@@ -58,3 +58,30 @@ def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("tpep_pickup_datetime").alias("min_pickup"),
         F.max("tpep_pickup_datetime").alias("max_pickup"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+LATEST_MONTH_SQL = STUDY_TRIPS_SQL + "SELECT last_month AS latest_month FROM study_window"
+
+FILES_IN_WINDOW_SQL = STUDY_TRIPS_SQL + """
+SELECT DISTINCT t.path, m.file_name, m.file_month
+FROM trip_files t
+JOIN trip_file_months m ON regexp_extract(t.path, '[^/]*$') = m.file_name
+CROSS JOIN study_window w
+WHERE m.file_month BETWEEN w.window_start AND w.last_month
+ORDER BY m.file_month, t.path
+"""
+
+SCAN_MONTH_SQL = STUDY_TRIPS_SQL + f"SELECT * FROM all_months WHERE source_file = '{DEFAULT_MONTH_FILE}'"
+
+RENAME_DRIFTED_SQL = "SELECT * RENAME (Airport_fee AS airport_fee) FROM trips_2024"
+
+CAST_IDS_SQL = """
+SELECT * REPLACE (CAST(VendorID AS BIGINT) AS VendorID, CAST(PULocationID AS BIGINT) AS PULocationID,
+                  CAST(DOLocationID AS BIGINT) AS DOLocationID)
+FROM trips_2025
+"""
+
+UNION_MONTHS_SQL = STUDY_TRIPS_SQL + "SELECT * FROM all_months"
+
+LOAD_RAW_TRIPS_SQL = STUDY_TRIPS_SQL + "SELECT * FROM harmonized"

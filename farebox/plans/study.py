@@ -102,3 +102,86 @@ class TripStudy:
     @cached_property
     def processed(self) -> DataFrame:
         return enrich.enrich_trips(self.clean, self.lookup, self.flags, self.params)
+
+
+# Reference SQL (DuckDB, over views named after the landed tables) for the
+# shared inputs: the study window from the listing, harmonized trips of the
+# window's files, clean trips, and processed trips without the zone flag,
+# which needs the polygon overlay and has no SQL statement. Used by the tests
+# as an independent second engine.
+STUDY_TRIPS_SQL = r"""
+WITH listed AS (
+    SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file_name FROM trip_files
+), trip_file_months AS (
+    SELECT file_name,
+           make_date(CAST(substr(file_name, 17, 4) AS INTEGER), CAST(substr(file_name, 22, 2) AS INTEGER), 1)
+               AS file_month
+    FROM listed
+    WHERE regexp_matches(file_name, '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+), study_window AS (
+    SELECT DATE '2023-01-01' AS window_start, max(file_month) AS last_month,
+           CAST(max(file_month) + INTERVAL 1 MONTH AS TIMESTAMP) AS window_end
+    FROM trip_file_months
+), window_files AS (
+    SELECT file_name FROM trip_file_months, study_window
+    WHERE file_month BETWEEN window_start AND last_month
+), all_months AS (
+    SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+           trip_distance, RatecodeID, store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS PULocationID,
+           CAST(DOLocationID AS BIGINT) AS DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+           tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
+           CAST(NULL AS DOUBLE) AS cbd_congestion_fee, source_file
+    FROM trips_2023
+    UNION ALL
+    SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+           trip_distance, RatecodeID, store_and_fwd_flag, CAST(PULocationID AS BIGINT),
+           CAST(DOLocationID AS BIGINT), payment_type, fare_amount, extra, mta_tax, tip_amount,
+           tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee,
+           CAST(NULL AS DOUBLE), source_file
+    FROM trips_2024
+    UNION ALL
+    SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+           trip_distance, RatecodeID, store_and_fwd_flag, CAST(PULocationID AS BIGINT),
+           CAST(DOLocationID AS BIGINT), payment_type, fare_amount, extra, mta_tax, tip_amount,
+           tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee,
+           cbd_congestion_fee, source_file
+    FROM trips_2025
+), harmonized AS (
+    SELECT * FROM all_months WHERE source_file IN (SELECT file_name FROM window_files)
+), rule_flags AS (
+    SELECT h.*,
+           (NOT PULocationID BETWEEN 1 AND 263) OR (NOT DOLocationID BETWEEN 1 AND 263) AS invalid_zone,
+           fare_amount < 0 AS negative_fare,
+           trip_distance < 0 AS negative_distance,
+           tpep_dropoff_datetime < tpep_pickup_datetime AS dropoff_before_pickup,
+           (tpep_pickup_datetime < TIMESTAMP '2023-01-01 00:00:00')
+               OR (tpep_pickup_datetime >= (SELECT window_end FROM study_window)) AS bad_timestamp
+    FROM harmonized h
+), clean AS (
+    SELECT * EXCLUDE (invalid_zone, negative_fare, negative_distance, dropoff_before_pickup, bad_timestamp)
+    FROM rule_flags
+    WHERE NOT (invalid_zone OR negative_fare OR negative_distance OR dropoff_before_pickup OR bad_timestamp)
+), processed AS (
+    SELECT c.PULocationID, c.VendorID, c.tpep_pickup_datetime, c.tpep_dropoff_datetime,
+           CASE WHEN c.passenger_count IS NULL OR isnan(c.passenger_count) THEN 1.0 ELSE c.passenger_count END
+               AS passenger_count,
+           c.trip_distance,
+           CASE WHEN c.RatecodeID IS NULL OR isnan(c.RatecodeID) THEN 99.0 ELSE c.RatecodeID END AS RatecodeID,
+           coalesce(c.store_and_fwd_flag, 'U') AS store_and_fwd_flag,
+           c.DOLocationID, c.payment_type, c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount,
+           c.improvement_surcharge, c.total_amount,
+           CASE WHEN c.congestion_surcharge IS NULL OR isnan(c.congestion_surcharge) THEN 0.0
+                ELSE c.congestion_surcharge END AS congestion_surcharge,
+           CASE WHEN c.airport_fee IS NULL OR isnan(c.airport_fee) THEN 0.0 ELSE c.airport_fee END AS airport_fee,
+           CASE WHEN c.cbd_congestion_fee IS NULL OR isnan(c.cbd_congestion_fee) THEN 0.0
+                ELSE c.cbd_congestion_fee END AS cbd_congestion_fee,
+           CAST(hour(c.tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+           CAST(dayofweek(c.tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_weekday,
+           dayofweek(c.tpep_pickup_datetime) IN (0, 6) AS pickup_is_weekend,
+           c.tpep_pickup_datetime >= TIMESTAMP '2025-01-05 00:00:00' AS post_congestion_pricing,
+           z.Borough AS pickup_borough, z.Zone AS pickup_zone_name,
+           CAST(year(c.tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+           CAST(month(c.tpep_pickup_datetime) AS INTEGER) AS pickup_month
+    FROM clean c LEFT JOIN zone_lookup z ON c.PULocationID = z.LocationID
+)
+"""

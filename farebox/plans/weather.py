@@ -63,3 +63,55 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("weather stored: %s rows from %s to %s, nulls %s",
              profile["rows"], profile["min_time"], profile["max_time"], dict(profile["null_counts"]))
     return stored
+
+
+# Reference SQL (DuckDB) for the weather jobs, over views named after the tables.
+WEATHER_RESPONSES_SQL = r"""
+WITH parsed AS (
+    SELECT response_id, start_date, end_date, requested_at, status_code,
+           from_json(body, '{"hourly": {"time": ["VARCHAR"], "temperature_2m": ["DOUBLE"], "precipitation": ["DOUBLE"], "snowfall": ["DOUBLE"]}}').hourly AS h
+    FROM weather_responses
+), usable AS (
+    SELECT * FROM parsed
+    WHERE status_code = 200 AND h IS NOT NULL AND h.time IS NOT NULL
+      AND len(h.temperature_2m) = len(h.time) AND len(h.precipitation) = len(h.time)
+      AND len(h.snowfall) = len(h.time)
+), positions AS (
+    SELECT response_id, h, unnest(range(len(h.time))) AS position FROM usable
+), hourly AS (
+    SELECT response_id, CAST(position AS INTEGER) AS position,
+           strptime(h.time[position + 1], '%Y-%m-%dT%H:%M') AS weather_datetime,
+           h.temperature_2m[position + 1] AS temperature_2m,
+           h.precipitation[position + 1] AS precipitation,
+           h.snowfall[position + 1] AS snowfall
+    FROM positions
+), chosen AS (
+    SELECT response_id FROM (
+        SELECT response_id, row_number() OVER (PARTITION BY start_date, end_date
+                                               ORDER BY requested_at DESC, response_id DESC) AS rank
+        FROM usable) WHERE rank = 1
+)
+"""
+
+WEATHER_FROM_JSON_SQL = WEATHER_RESPONSES_SQL + "SELECT * FROM hourly"
+
+UNION_WEATHER_CHUNKS_SQL = WEATHER_RESPONSES_SQL + """
+SELECT weather_datetime, temperature_2m, precipitation, snowfall
+FROM hourly WHERE response_id IN (SELECT response_id FROM chosen)
+"""
+
+WEATHER_ROUNDTRIP_SQL = UNION_WEATHER_CHUNKS_SQL
+
+WEATHER_YEAR_CHUNKS_SQL = r"""
+WITH months AS (
+    SELECT make_date(CAST(substr(name, 17, 4) AS INTEGER), CAST(substr(name, 22, 2) AS INTEGER), 1) AS file_month
+    FROM (SELECT regexp_extract(path, '[^/]*$') AS name FROM trip_files)
+    WHERE regexp_matches(name, '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+), bounds AS (
+    SELECT DATE '2023-01-01' AS range_start, last_day(max(file_month)) AS range_end FROM months
+), years AS (
+    SELECT range_start, range_end, unnest(range(year(range_start), year(range_end) + 1)) AS y FROM bounds
+)
+SELECT greatest(range_start, make_date(y, 1, 1)) AS chunk_start, least(range_end, make_date(y, 12, 31)) AS chunk_end
+FROM years ORDER BY chunk_start
+"""

@@ -55,3 +55,10 @@ def crz_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("is_crz_zone").alias("crz_zones"),
         F.count(F.lit(1)).alias("zones"),
     )
+
+
+# Reference SQL (DuckDB) for the lookup scan, over a view named after the table.
+SCAN_ZONE_LOOKUP_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS PULocationID, Borough AS pickup_borough, Zone AS pickup_zone_name
+FROM zone_lookup
+"""
