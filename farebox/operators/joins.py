@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import file_versions, session_cached
+
 log = logging.getLogger(__name__)
 
 # Dimensions at or below this many rows are broadcast; larger ones are left to a
@@ -18,10 +20,13 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     """Mark ``dim`` for broadcast only after checking its size.
 
     The count runs on the dimension alone (zones, flags: hundreds of rows), so
-    it is cheap; a dimension that grew beyond ``max_rows`` falls back to a
-    sort-merge join instead of exhausting executor memory.
+    it is cheap, and it is remembered per application and version of the
+    dimension's files; a dimension that grew beyond ``max_rows`` falls back to
+    a sort-merge join instead of exhausting executor memory.
     """
-    rows = dim.limit(max_rows + 1).count()
+    spark = dim.sparkSession
+    key = ("rows", dim.semanticHash(), max_rows, file_versions(spark, dim.inputFiles()))
+    rows = session_cached(spark, key, lambda: dim.limit(max_rows + 1).count())
     if rows <= max_rows:
         return F.broadcast(dim)
     log.warning("dimension has more than %d rows; joining without broadcast", max_rows)

@@ -11,7 +11,7 @@ from farebox.plans.weather import study_weather
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TripStudy(spark, data_dir).processed
+    return TripStudy.of(spark, data_dir).processed
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pickups at each airport zone."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return demand.airport_monthly(study.processed, study.params)
 
 
 def airport_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly airport pickups with one column per airport."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return demand.airport_pivot(study.processed, study.params)
 
 
@@ -68,7 +68,7 @@ def outer_borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outer_borough_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Bronx and Brooklyn pickups side by side."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return demand.outer_borough_pivot(demand.outer_borough_monthly(study.processed), study.params)
 
 
@@ -89,44 +89,44 @@ def crz_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly congestion-zone rows with their group's pre-2025 mean month."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.join_baseline(policy.crz_monthly(study.processed), study.params)
 
 
 def crz_baseline_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips and revenue indexed to each group's pre-2025 mean month."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.crz_baseline_index(policy.join_baseline(policy.crz_monthly(study.processed), study.params))
 
 
 def boundary_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips picked up in zones bordering, but not inside, the congestion zone."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.boundary_trips(study.processed, study.boundary_band)
 
 
 def boundary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pickups in the boundary zones, pooled."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.monthly_counts(policy.boundary_trips(study.processed, study.boundary_band))
 
 
 def boundary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled boundary-zone monthly pickups indexed to their pre-2025 mean month."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     monthly = policy.monthly_counts(policy.boundary_trips(study.processed, study.boundary_band))
     return policy.boundary_index(monthly, study.params)
 
 
 def crz_related_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips with the pickup or the dropoff inside the congestion zone."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.crz_related_trips(study.processed, study.flags)
 
 
 def crz_trip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance, duration and count of congestion-zone trips before and after the toll."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.crz_trip_mix(policy.crz_related_trips(study.processed, study.flags))
 
 
@@ -137,19 +137,19 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand paired with the weather of the same local hour."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.join_weather(policy.hourly_demand(study.processed), study_weather(study))
 
 
 def demean_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand with its usual hour-of-day level removed per congestion flag."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return policy.demean_demand(policy.join_weather(policy.hourly_demand(study.processed), study_weather(study)))
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of de-seasonalized hourly demand with the weather, per congestion flag."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     joined = policy.join_weather(policy.hourly_demand(study.processed), study_weather(study))
     return policy.weather_correlation(policy.demean_demand(joined))
 
@@ -162,7 +162,7 @@ def congestion_toll_study(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, the CRZ trip mix per toll period and the weather correlations. Every
     part is a small aggregate of the processed trips; they are unioned, not joined.
     """
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     trips = study.processed
     crz = policy.crz_baseline_index(policy.join_baseline(policy.crz_monthly(trips), study.params))
     band = policy.boundary_index(

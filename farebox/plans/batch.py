@@ -31,7 +31,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     The violation report of the same input is computed by the same pass, as
     the observed metrics ``cleaning_rules`` of whichever action runs.
     """
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     observed = study.harmonized.observe("cleaning_rules", *_rule_metrics(study))
     return cleaning.clean_trips(observed, study.window, study.params)
 
@@ -49,13 +49,13 @@ def _rule_metrics(study: TripStudy) -> list:
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each cleaning rule, with input, dropped, undecided and kept totals."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return cleaning.violation_report(study.harmonized, study.window, study.params)
 
 
 def _rule_listing(rule: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        study = TripStudy(spark, data_dir)
+        study = TripStudy.of(spark, data_dir)
         return cleaning.rule_violations(study.harmonized, rule, study.window, study.params)
 
     job.__name__ = f"rule_{rule}"
@@ -75,58 +75,58 @@ rule_bad_timestamp = _rule_listing("bad_timestamp")
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonized trips with the six optional columns' nulls replaced by fixed defaults."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return enrich.fill_nulls(study.harmonized, study.params)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with hour, weekday, weekend, year and month of the local pickup."""
-    return enrich.calendar_features(TripStudy(spark, data_dir).clean)
+    return enrich.calendar_features(TripStudy.of(spark, data_dir).clean)
 
 
 def utc_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with pickup and dropoff converted from New York wall clock to UTC."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return enrich.utc_timestamps(study.clean, study.params)
 
 
 def policy_period_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips marked before or after the toll start."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return enrich.policy_period_flag(study.clean, study.params)
 
 
 def join_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with the pickup zone's borough and name."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return enrich.join_zone_lookup(study.clean.select(*HARMONIZED_NAMES), study.lookup)
 
 
 def join_pickup_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips with the pickup zone's congestion flag."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return enrich.join_pickup_flag(study.clean.select(*HARMONIZED_NAMES), study.flags)
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column processed trips, before publishing."""
-    return TripStudy(spark, data_dir).processed
+    return TripStudy.of(spark, data_dir).processed
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first processed trips in a fixed, total order."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return demand.preview(study.processed, study.params.preview_rows)
 
 
 def unmatched_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips without a borough or congestion flag, and their zone ids."""
-    return demand.unmatched_dimensions(TripStudy(spark, data_dir).processed)
+    return demand.unmatched_dimensions(TripStudy.of(spark, data_dir).processed)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, time ranges and null counts of raw trips, processed trips and weather."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return (
         demand.table_profile("raw_trips", study.harmonized, "tpep_pickup_datetime")
         .unionByName(demand.table_profile("processed_trips", study.processed, "tpep_pickup_datetime"))
@@ -192,14 +192,14 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
 
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job into a new table root and return the published table."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     table, _ = run_batch(study, fresh_dir(spark, "processed_trips"))
     return table
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write processed trips partitioned by pickup year and month; rows per written partition."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     path = published.staging_path(spark, fresh_dir(spark, "partitioned_trips"))
     published.write_partitioned(study.processed, path)
     return published.partition_counts(published.scan_partitioned(spark, path))
@@ -207,7 +207,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips written partitioned and read back with their partition columns."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     path = published.staging_path(spark, fresh_dir(spark, "partitioned_trips"))
     published.write_partitioned(study.processed, path)
     return published.scan_partitioned(spark, path)

@@ -24,45 +24,45 @@ class AuditFailed(RuntimeError):
 
 def check_column_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether processed trips have exactly the 31 expected column names."""
-    return quality.check_column_set(spark, TripStudy(spark, data_dir).processed, PROCESSED_NAMES, exact=True)
+    return quality.check_column_set(spark, TripStudy.of(spark, data_dir).processed, PROCESSED_NAMES, exact=True)
 
 
 def check_column_exists(spark: SparkSession, data_dir: str,
                         names: tuple[str, ...] = PROCESSED_NAMES + ("source_file",)) -> DataFrame:
     """Whether each listed column is present in processed trips."""
-    return quality.check_column_exists(spark, TripStudy(spark, data_dir).processed, list(names))
+    return quality.check_column_exists(spark, TripStudy.of(spark, data_dir).processed, list(names))
 
 
 def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each processed column has its expected Spark type."""
-    return quality.check_column_type(spark, TripStudy(spark, data_dir).processed, suites.processed_types())
+    return quality.check_column_type(spark, TripStudy.of(spark, data_dir).processed, suites.processed_types())
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether processed trips are not empty."""
-    rows = TripStudy(spark, data_dir).processed.agg(F.count(F.lit(1)).alias("rows"))
+    rows = TripStudy.of(spark, data_dir).processed.agg(F.count(F.lit(1)).alias("rows"))
     return rows.select(F.lit("row_count").alias("check"), "rows", (F.col("rows") >= 1).alias("success"))
 
 
 def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range checks of processed values, one row per checked column."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return quality.run_checks(study.processed, suites.between_checks(study.window, study.params))
 
 
 def check_pair_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every processed dropoff is at or after its pickup."""
-    return quality.run_checks(TripStudy(spark, data_dir).processed, [suites.PAIR_CHECK])
+    return quality.run_checks(TripStudy.of(spark, data_dir).processed, [suites.PAIR_CHECK])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the nine filled or joined columns hold no nulls."""
-    return quality.run_checks(TripStudy(spark, data_dir).processed, suites.not_null_checks())
+    return quality.run_checks(TripStudy.of(spark, data_dir).processed, suites.not_null_checks())
 
 
 def processed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-check quality gate over processed trips."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return suites.processed_gate(study.processed, study.window, study.params)
 
 
@@ -99,7 +99,7 @@ def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_table(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
     """Run the batch job into a new table root and return the study and the published table."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     table, _ = run_batch(study, fresh_dir(spark, "processed_trips"))
     return study, table
 

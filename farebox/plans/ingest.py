@@ -20,7 +20,7 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed trip files whose month lies in the study window, oldest first."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return manifest.files_in_window(study.listing, study.window, study.params)
 
 
@@ -51,7 +51,7 @@ def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ``raw_trip_load`` of whichever action consumes the result, so reporting
     adds no pass over the data.
     """
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return study.harmonized.observe(
         "raw_trip_load",
         F.count(F.lit(1)).alias("rows"),

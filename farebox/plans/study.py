@@ -3,8 +3,9 @@
 ``TripStudy(spark, data_dir)`` resolves the study window from the landing
 listing once and builds the standard DataFrames lazily: harmonized raw trips,
 clean trips, the zone lookup, the zone overlap fractions and flags, and the
-processed trips. Only the zone fractions are materialized (checkpointed): they
-are a few hundred rows computed by a geometry job, reused by several joins.
+processed trips. Only small derived tables are materialized (checkpointed) and
+kept per application and input version: the zone overlap fractions (one row per
+zone, from a geometry job) and the hourly weather (one row per hour).
 """
 
 from __future__ import annotations
@@ -14,16 +15,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import cleaning, enrich, spatial
-from farebox.session import Tables, _hadoop_fs, shared_dir
+from farebox.session import Tables, file_versions, session_cached, shared_dir
 from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
-from farebox.sources import manifest, polygons, trips
-
-# Zone fractions per (application, zone files as last modified): the geometry job
-# runs once per session and input version, not once per query.
-_FRACTIONS: dict[tuple, DataFrame] = {}
-
+from farebox.sources import manifest, polygons, trips, weather
 
 class TripStudy:
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS) -> "TripStudy":
+        """The study of ``data_dir`` shared by the jobs of one application.
+
+        Reusing it lets jobs share resolved plans (window, dimensions, processed
+        trips) instead of rebuilding them; a new instance is made when any of the
+        landed tables changes.
+        """
+        tables = Tables(spark, data_dir)
+        names = ("trip_files", "zone_lookup", "zone_shapes", "crz_boundary", "weather_responses") + Tables.TRIP_TABLES
+        key = ("study", data_dir, repr(params), file_versions(spark, [tables.path(n) for n in names]))
+        return session_cached(spark, key, lambda: cls(spark, data_dir, params))
+
     def __init__(self, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS):
         self.spark = spark
         self.params = params
@@ -37,7 +46,8 @@ class TripStudy:
 
     @cached_property
     def window(self) -> StudyWindow:
-        return manifest.resolve_window(self.listing, self.params)
+        key = ("window", repr(self.params), file_versions(self.spark, [self.tables.path("trip_files")]))
+        return session_cached(self.spark, key, lambda: manifest.resolve_window(self.listing, self.params))
 
     # -- trips -------------------------------------------------------------
 
@@ -70,24 +80,17 @@ class TripStudy:
     def projection(self):
         return polygons.zone_projection(self.zone_shapes)
 
-    def _zone_input_version(self) -> tuple:
-        stamps = []
-        for name in ("zone_shapes", "crz_boundary"):
-            fs, jpath = _hadoop_fs(self.spark, self.tables.path(name))
-            status = fs.getFileStatus(jpath)
-            stamps.append((status.getModificationTime(), status.getLen()))
-        return (self.spark.sparkContext.applicationId, self.tables.data_dir, tuple(stamps))
-
     @cached_property
     def zone_fractions(self) -> DataFrame:
-        key = self._zone_input_version()
-        cached = _FRACTIONS.get(key)
-        if cached is None:
+        paths = [self.tables.path("zone_shapes"), self.tables.path("crz_boundary")]
+        key = ("zone_fractions", repr(self.params), file_versions(self.spark, paths))
+
+        def build() -> DataFrame:
             shared_dir(self.spark)
             computed = spatial.zone_overlap_fraction(self.zone_shapes, self.boundary, self.projection)
-            cached = computed.checkpoint(eager=True)
-            _FRACTIONS[key] = cached
-        return cached
+            return computed.checkpoint(eager=True)
+
+        return session_cached(self.spark, key, build)
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -97,6 +100,25 @@ class TripStudy:
     def boundary_band(self) -> DataFrame:
         return spatial.boundary_zones(self.zone_fractions, self.params.crz_threshold, self.params.fraction_decimals)
 
+    # -- weather -----------------------------------------------------------
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        """Hourly weather of the study window's year chunks, checkpointed once per input version.
+
+        A chunk without a usable response fails here, when the table is built.
+        """
+        paths = [self.tables.path("trip_files"), self.tables.path("weather_responses")]
+        key = ("weather", repr(self.params), file_versions(self.spark, paths))
+
+        def build() -> DataFrame:
+            chunks = weather.year_chunks(manifest.latest_month(self.listing, self.params), self.params.study_start)
+            hourly = weather.weather_for_chunks(self.tables.read("weather_responses"), chunks)
+            shared_dir(self.spark)
+            return hourly.checkpoint(eager=True)
+
+        return session_cached(self.spark, key, build)
+
     # -- processed trips -------------------------------------------------
 
     @cached_property

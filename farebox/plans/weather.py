@@ -46,10 +46,8 @@ def weather_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_weather(study: TripStudy) -> DataFrame:
-    """Hourly weather of the study window (lazy); a chunk without a usable response fails."""
-    listing_month = manifest.latest_month(study.listing, study.params)
-    chunks = weather.year_chunks(listing_month, study.params.study_start)
-    return weather.weather_for_chunks(study.tables.read("weather_responses"), chunks)
+    """Hourly weather of the study window; a chunk without a usable response fails."""
+    return study.weather
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     The profile (rows, time range, nulls per column) is one aggregate over the
     stored table and is logged; the stored table is returned.
     """
-    stored = store_weather(spark, study_weather(TripStudy(spark, data_dir)), fresh_dir(spark, "weather"))
+    stored = store_weather(spark, study_weather(TripStudy.of(spark, data_dir)), fresh_dir(spark, "weather"))
     profile = table_profile("weather", stored, "weather_datetime").first()
     log.info("weather stored: %s rows from %s to %s, nulls %s",
              profile["rows"], profile["min_time"], profile["max_time"], dict(profile["null_counts"]))

@@ -24,34 +24,34 @@ def scan_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boundary vertex projected into the zones' planar system (feet)."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return spatial.reproject_vertices(study.boundary, study.projection)
 
 
 def dissolve_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature count, summed feature areas and the area of their union."""
-    study = TripStudy(spark, data_dir)
+    study = TripStudy.of(spark, data_dir)
     return spatial.dissolve_boundary(study.boundary, study.projection)
 
 
 def zone_overlap_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: area, area inside the boundary, and their ratio."""
-    return TripStudy(spark, data_dir).zone_fractions.orderBy("PULocationID")
+    return TripStudy.of(spark, data_dir).zone_fractions.orderBy("PULocationID")
 
 
 def crz_zone_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: overlap fraction and whether more than half lies inside the boundary."""
-    return TripStudy(spark, data_dir).flags.orderBy("PULocationID")
+    return TripStudy.of(spark, data_dir).flags.orderBy("PULocationID")
 
 
 def boundary_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones overlapping the boundary partly, but not by more than half."""
-    return TripStudy(spark, data_dir).boundary_band.orderBy("PULocationID")
+    return TripStudy.of(spark, data_dir).boundary_band.orderBy("PULocationID")
 
 
 def crz_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many zones are flagged, out of all zones with a shape."""
-    return TripStudy(spark, data_dir).flags.agg(
+    return TripStudy.of(spark, data_dir).flags.agg(
         F.count_if("is_crz_zone").alias("crz_zones"),
         F.count(F.lit(1)).alias("zones"),
     )

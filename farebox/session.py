@@ -26,7 +26,11 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as stored; its schema is inferred once per application and file version."""
+        path = self.path(name)
+        key = ("schema", file_versions(self.spark, [path]))
+        schema = session_cached(self.spark, key, lambda: self.spark.read.parquet(path).schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def trip_tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.TRIP_TABLES}
@@ -94,6 +98,34 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+
+
+# Small derived results (the study window, dimension sizes, checkpointed
+# dimensions) kept per application and per version of the files they came from.
+_SESSION_CACHE: dict[tuple, object] = {}
+
+
+def file_versions(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, modification time, length) of each path, so a cache entry follows its inputs."""
+    versions = []
+    for path in sorted(set(paths)):
+        fs, jpath = _hadoop_fs(spark, path)
+        if fs.exists(jpath):
+            status = fs.getFileStatus(jpath)
+            versions.append((path, status.getModificationTime(), status.getLen()))
+        else:
+            versions.append((path, None, None))
+    return tuple(versions)
+
+
+def session_cached(spark: SparkSession, key: tuple, build):
+    """The value built once per application for ``key``; ``key`` should carry input versions."""
+    full = (spark.sparkContext.applicationId,) + tuple(key)
+    if full not in _SESSION_CACHE:
+        _SESSION_CACHE[full] = build()
+    return _SESSION_CACHE[full]
+
+
 __all__ = [
     "Tables",
     "shared_dir",
@@ -102,4 +134,6 @@ __all__ = [
     "list_dir_names",
     "rename_path",
     "make_dirs",
+    "file_versions",
+    "session_cached",
 ]
