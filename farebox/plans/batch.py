@@ -193,10 +193,19 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job into a new table root and return the published table."""
     study = TripStudy.of(spark, data_dir)
-    table, _ = run_batch(study, fresh_dir(spark, "processed_trips"))
+    table, report = run_batch(study, fresh_dir(spark, "processed_trips"))
+    study.last_published = (table, report)
     return table
 
 
+def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
+    """The table published by the latest batch run of this application, running one if none has."""
+    study = TripStudy.of(spark, data_dir)
+    if study.last_published is None:
+        process_trip_table(spark, data_dir)
+    return study, study.last_published[0]
+
+
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write processed trips partitioned by pickup year and month; rows per written partition."""
     study = TripStudy.of(spark, data_dir)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import percent_half_up
 from farebox.operators import quality, suites
 from farebox.operators.enrich import PROCESSED_NAMES
-from farebox.plans.batch import run_batch
+from farebox.plans.batch import latest_published
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
-from farebox.session import Tables, fresh_dir
+from farebox.session import Tables
 from farebox.sources import processed as published
 from farebox.sources import trips
 
@@ -98,10 +98,8 @@ def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_table(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
-    """Run the batch job into a new table root and return the study and the published table."""
-    study = TripStudy.of(spark, data_dir)
-    table, _ = run_batch(study, fresh_dir(spark, "processed_trips"))
-    return study, table
+    """The study and the table its latest batch run published (running the batch job if needed)."""
+    return latest_published(spark, data_dir)
 
 
 def reconcile(raw: DataFrame, processed: DataFrame) -> DataFrame:

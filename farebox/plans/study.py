@@ -37,6 +37,8 @@ class TripStudy:
         self.spark = spark
         self.params = params
         self.tables = Tables(spark, data_dir)
+        # (table, report) of the latest batch run over these inputs in this application
+        self.last_published = None
 
     # -- landing listing -------------------------------------------------
 

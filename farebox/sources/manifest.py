@@ -82,3 +82,22 @@ def resolve_window(listing: DataFrame, params: StudyParams = DEFAULT_PARAMS) ->
         raise AssertionError("more in-window trip files than months in the window")
     return window
 
+
+
+def listing_from_folder(spark, folder: str) -> DataFrame:
+    """The listing of a landing folder (``path``, ``size_bytes``, ``modified_at``), read as metadata.
+
+    The ``binaryFile`` source lists files recursively; selecting only metadata
+    columns keeps file contents unread.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length", "modificationTime")
+    )
+    return files.select(
+        F.col("path"),
+        F.col("length").cast("long").alias("size_bytes"),
+        F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("modified_at"),
+    )

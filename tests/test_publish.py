@@ -99,3 +99,22 @@ def test_odd_tables_fail_on_repeated_lookup_ids(spark, data_root):
     with pytest.raises(Exception, match="repeated PULocationID"):
         batch.enrich_trips(spark, odd).count()
     assert ingest.load_raw_trips(spark, odd).count() > 0
+
+
+def test_landing_folder_listing_and_csv_lookup(spark, tmp_path):
+    from farebox.operators import enrich
+    from farebox.sources.zones import read_zone_lookup
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-02.parquet", "notes.txt"]:
+        (landing / name).write_bytes(b"x" * 3)
+    listing = manifest.listing_from_folder(spark, str(landing))
+    assert listing.count() == 3 and {f.name for f in listing.schema.fields} == {"path", "size_bytes", "modified_at"}
+    assert manifest.latest_month(listing).first()[0] == dt.date(2024, 2, 1)
+    csv = tmp_path / "taxi_zone_lookup.csv"
+    # a made-up lookup file for the test
+    csv.write_text('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Newark Airport","EWR"\n'
+                   '2,"Queens","Jamaica Bay","Boro Zone"\n265,"N/A",,\n')
+    lookup = enrich.zone_lookup_dimension(read_zone_lookup(spark, str(csv))).orderBy("PULocationID").collect()
+    assert [tuple(r) for r in lookup] == [(1, "EWR", "Newark Airport"), (2, "Queens", "Jamaica Bay"),
+                                          (265, "N/A", None)]
