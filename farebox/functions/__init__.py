@@ -8,7 +8,6 @@ from farebox.functions.columns import (
     ntz,
     pearson,
     percent_half_up,
-    rounded_mean,
     safe_ratio_percent,
     seconds_between,
     year_month,
@@ -24,7 +23,6 @@ __all__ = [
     "ntz",
     "pearson",
     "percent_half_up",
-    "rounded_mean",
     "safe_ratio_percent",
     "seconds_between",
     "year_month",

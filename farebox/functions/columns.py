@@ -36,12 +36,6 @@ def money_total(column: str) -> Column:
     return F.round(F.sum(cents), 2).cast("double")
 
 
-def rounded_mean(column: str | Column, digits: int) -> Column:
-    """Mean over non-null values, rounded half up."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.round(F.avg(c), digits)
-
-
 def percent_half_up(part: Column, whole: Column, digits: int = 2) -> Column:
     """``100 * part / whole`` rounded half up, computed exactly in integers.
 

@@ -1,0 +1 @@
+"""Whole jobs, each a function of ``(spark, data_dir)`` returning a DataFrame."""

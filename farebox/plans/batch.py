@@ -296,3 +296,8 @@ JOIN_ZONE_LOOKUP_SQL = STUDY_TRIPS_SQL + """
 SELECT c.*, z.Borough AS pickup_borough, z.Zone AS pickup_zone_name
 FROM clean c LEFT JOIN zone_lookup z ON c.PULocationID = z.LocationID
 """
+
+WRITE_PARTITIONED_SQL = STUDY_TRIPS_SQL + """
+SELECT pickup_year, pickup_month, count(*) AS rows FROM processed
+GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month
+"""

@@ -255,3 +255,30 @@ SELECT source_file, "check", element_count, missing_count, unexpected_count,
        unexpected_count = 0 AS success
 FROM per_check ORDER BY source_file, "check"
 """
+
+CHECK_BETWEEN_SQL = STUDY_TRIPS_SQL + """
+, ranges AS (
+    SELECT 0 AS ordinal, 'between:PULocationID' AS "check", count(*) AS element_count,
+           count_if(PULocationID IS NULL) AS missing_count,
+           count_if(PULocationID < 1 OR PULocationID > 263) AS unexpected_count FROM processed
+    UNION ALL SELECT 1, 'between:DOLocationID', count(*), count_if(DOLocationID IS NULL),
+           count_if(DOLocationID < 1 OR DOLocationID > 263) FROM processed
+    UNION ALL SELECT 2, 'between:fare_amount', count(*), count_if(fare_amount IS NULL OR isnan(fare_amount)),
+           count_if(NOT isnan(fare_amount) AND fare_amount < 0) FROM processed
+    UNION ALL SELECT 3, 'between:trip_distance', count(*), count_if(trip_distance IS NULL OR isnan(trip_distance)),
+           count_if(NOT isnan(trip_distance) AND trip_distance < 0) FROM processed
+    UNION ALL SELECT 4, 'between:pickup_hour', count(*), count_if(pickup_hour IS NULL),
+           count_if(pickup_hour < 0 OR pickup_hour > 23) FROM processed
+    UNION ALL SELECT 5, 'between:pickup_weekday', count(*), count_if(pickup_weekday IS NULL),
+           count_if(pickup_weekday < 1 OR pickup_weekday > 7) FROM processed
+    UNION ALL SELECT 6, 'between:pickup_month', count(*), count_if(pickup_month IS NULL),
+           count_if(pickup_month < 1 OR pickup_month > 12) FROM processed
+    UNION ALL SELECT 7, 'between:pickup_year', count(*), count_if(pickup_year IS NULL),
+           count_if(pickup_year < 2023 OR pickup_year > (SELECT year(last_month) FROM study_window)) FROM processed
+)
+SELECT "check", element_count, missing_count, unexpected_count,
+       CASE WHEN element_count - missing_count > 0
+            THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM ranges ORDER BY ordinal
+"""

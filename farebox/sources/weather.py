@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import date_lit
-from farebox.settings import StudyWindow
 
 HOURLY_SCHEMA = (
     "struct<hourly: struct<time: array<string>, temperature_2m: array<double>, "
@@ -47,12 +46,6 @@ def year_chunks(latest_month: DataFrame, window_start) -> DataFrame:
     )
 
 
-def year_chunks_for(window: StudyWindow, spark) -> DataFrame:
-    """The same chunks for an already resolved window."""
-    frame = spark.range(1).select(date_lit(window.last_month).alias("latest_month"))
-    return year_chunks(frame, window.start)
-
-
 def _parsed(responses: DataFrame) -> DataFrame:
     hourly = F.from_json(F.col("body"), HOURLY_SCHEMA).getField("hourly")
     return responses.select(

@@ -1,0 +1 @@
+"""The incremental (Structured Streaming) variant of the batch job."""
