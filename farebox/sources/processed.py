@@ -37,15 +37,26 @@ def staging_path(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{STAGING_PREFIX}{_stamp()}"
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write processed trips as Parquet partitioned by pickup year and month into a new folder.
+def spread_by_month(df: DataFrame, salt_buckets: int = 64) -> DataFrame:
+    """Group rows by output partition before a partitioned write, without one task per month.
 
-    ``rebalance`` on the partition columns lets adaptive execution cut each
-    month into evenly sized files (a hot month is split, tiny months are
-    merged) without one task per month holding a whole month.
+    With adaptive execution on, ``rebalance`` on the partition columns cuts each
+    month into evenly sized files (a hot month is split, tiny months merged).
+    Without it, each month is spread over ``salt_buckets`` tasks by a hash of
+    the row, so no single task holds a whole month.
     """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *PARTITION_COLUMNS)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(partitions, *PARTITION_COLUMNS, salt)
+
+
+def write_partitioned(df: DataFrame, path: str) -> None:
+    """Write processed trips as Parquet partitioned by pickup year and month into a new folder."""
     (
-        df.hint("rebalance", *PARTITION_COLUMNS)
+        spread_by_month(df)
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
