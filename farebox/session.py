@@ -44,11 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint directory; a cluster session without one is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
+        if not context_dir.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if context_dir.isDefined():
+        return context_dir.get().rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
