@@ -87,24 +87,6 @@ def raw_schema_checks(table: DataFrame) -> list[tuple[str, bool]]:
     return checks
 
 
-def raw_schema_suite(table: DataFrame) -> DataFrame:
-    """One row per file of the table and schema check; ``row_count`` holds for every listed file.
-
-    The table's files are the distinct ``source_file`` values; checks are
-    attached to each file with ``inline`` of a literal array, not a join.
-    """
-    checks = raw_schema_checks(table) + [("row_count", True)]
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), F.lit(name).alias("check"), F.lit(ok).alias("success"))
-        for i, (name, ok) in enumerate(checks)
-    ])
-    files = table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    return files.select("source_file", "rows", F.inline(entries)).select(
-        "source_file", "ordinal", "check",
-        F.when(F.col("check") == "row_count", F.col("rows") >= 1).otherwise(F.col("success")).alias("success"),
-    )
-
-
 RAW_VALIDITY_NAMES: tuple[str, ...] = (
     "PULocationID between 1 and 265",
     "DOLocationID between 1 and 265",
@@ -114,8 +96,11 @@ RAW_VALIDITY_NAMES: tuple[str, ...] = (
 )
 
 
-def raw_validity_suite(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Five validity checks per file of one raw table, counted in one grouped aggregation."""
+def raw_file_counts(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per file of one raw table: rows and, for the five validity checks, missing and failing rows.
+
+    One grouped aggregation; both raw suites are derived from it.
+    """
     hi = params.raw_zone_max
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
     fare, dist = F.col("fare_amount"), F.col("trip_distance")
@@ -132,7 +117,29 @@ def raw_validity_suite(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, (miss, bad) in enumerate(specs):
         aggs += [F.count_if(miss).alias(f"m{i}"), F.count_if(bad).alias(f"u{i}")]
-    counted = table.groupBy("source_file").agg(*aggs)
+    return table.groupBy("source_file").agg(*aggs)
+
+
+def raw_schema_rows(table: DataFrame, counts: DataFrame) -> DataFrame:
+    """The 40 schema checks of one raw table for each of its files (``counts`` per file).
+
+    The checks read the table's schema as stored; they are attached to every
+    file with ``inline`` of a literal array, not a join. ``row_count`` holds for
+    a file with at least one row.
+    """
+    checks = raw_schema_checks(table) + [("row_count", True)]
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(name).alias("check"), F.lit(ok).alias("success"))
+        for i, (name, ok) in enumerate(checks)
+    ])
+    return counts.select("source_file", "rows", F.inline(entries)).select(
+        "source_file", "ordinal", "check",
+        F.when(F.col("check") == "row_count", F.col("rows") >= 1).otherwise(F.col("success")).alias("success"),
+    )
+
+
+def raw_validity_rows(counts: DataFrame) -> DataFrame:
+    """The five validity checks per file, from the per-file counts."""
     entries = F.array(*[
         F.struct(
             F.lit(100 + i).alias("ordinal"),
@@ -145,13 +152,37 @@ def raw_validity_suite(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -
         )
         for i, name in enumerate(RAW_VALIDITY_NAMES)
     ])
-    return counted.select("source_file", F.inline(entries))
+    return counts.select("source_file", F.inline(entries))
+
+
+
+def raw_check_rows(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every raw check of one table per file (``source_file, check, success``), from one scan.
+
+    The 40 schema checks and the 5 validity checks are emitted from the same
+    per-file aggregate in a single projection.
+    """
+    schema = raw_schema_checks(table)
+    entries = [F.struct(F.lit(name).alias("check"), F.lit(ok).alias("success")) for name, ok in schema]
+    entries.append(F.struct(F.lit("row_count").alias("check"), (F.col("rows") >= 1).alias("success")))
+    entries += [F.struct(F.lit(name).alias("check"), (F.col(f"u{i}") == 0).alias("success"))
+                for i, name in enumerate(RAW_VALIDITY_NAMES)]
+    return raw_file_counts(table, params).select("source_file", F.inline(F.array(*entries)))
+
+
+def raw_schema_suite(table: DataFrame) -> DataFrame:
+    """One row per file of the table and schema check (40 checks)."""
+    files = table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    return raw_schema_rows(table, files)
+
+
+def raw_validity_suite(table: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Five validity checks per file of one raw table, counted in one grouped aggregation."""
+    return raw_validity_rows(raw_file_counts(table, params))
 
 
-def file_verdicts(schema_rows: DataFrame, validity_rows: DataFrame) -> DataFrame:
+def file_verdicts(rows: DataFrame) -> DataFrame:
     """One row per file: checks, passed, sorted failed check names, success (all held)."""
-    rows = schema_rows.select("source_file", "check", "success").unionByName(
-        validity_rows.select("source_file", "check", "success"))
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("int").alias("checks"),
         F.count_if("success").cast("int").alias("passed"),

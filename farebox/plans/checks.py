@@ -89,9 +89,7 @@ def raw_validity_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per monthly file over both raw suites (a diagnostic; tables are unchanged)."""
     tables = list(Tables(spark, data_dir).trip_tables().values())
-    schema_rows = trips.union_eras([suites.raw_schema_suite(t) for t in tables])
-    validity_rows = trips.union_eras([suites.raw_validity_suite(t) for t in tables])
-    return suites.file_verdicts(schema_rows, validity_rows)
+    return suites.file_verdicts(trips.union_eras([suites.raw_check_rows(t) for t in tables]))
 
 
 # -- audits of the published table ----------------------------------------------

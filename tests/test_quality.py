@@ -78,3 +78,19 @@ def test_raw_schema_suite_reports_drift(spark, tiny_dir):
     assert some["exists:airport_fee"] is False and some["type:VendorID"] is False and some["row_count"]
     rows_2023 = suites.raw_schema_suite(t.read("trips_2023")).collect()
     assert all(r["success"] for r in rows_2023)
+
+
+def test_file_verdicts_agree_with_both_suites(spark, tiny_dir):
+    from farebox.plans import checks
+    verdicts = {r["source_file"]: r for r in checks.validate_raw_files(spark, tiny_dir).collect()}
+    failed = {}
+    for r in checks.raw_schema_suite(spark, tiny_dir).collect() + checks.raw_validity_suite(spark, tiny_dir).collect():
+        failed.setdefault(r["source_file"], [])
+        if not r["success"]:
+            failed[r["source_file"]].append(r["check"])
+    assert set(verdicts) == set(failed)
+    for name, row in verdicts.items():
+        assert row["checks"] == 45
+        assert row["failed_checks"] == sorted(failed[name])
+        assert row["passed"] == 45 - len(failed[name])
+        assert row["success"] == (not failed[name])
