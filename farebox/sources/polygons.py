@@ -65,3 +65,30 @@ def zone_projection(zone_shapes: DataFrame) -> LambertConic:
     if len(systems) != 1:
         raise ValueError("zone shapes must share exactly one coordinate system")
     return LambertConic.from_row(systems[0]["crs"].asDict())
+
+
+FEATURE_COLLECTION_SCHEMA = (
+    "crs struct<properties: struct<name: string>>, "
+    "features array<struct<id: string, properties: map<string, string>, geometry: string>>"
+)
+
+
+def read_geojson_features(spark, path: str) -> DataFrame:
+    """Boundary features of GeoJSON FeatureCollection files, one row per feature.
+
+    Each file is one multi-line JSON document. The geometry is kept as JSON text
+    (Polygon and MultiPolygon nest to different depths, so no single inferred
+    type fits both) and is parsed by ``boundary_polygons``. Features are numbered
+    1, 2, ... in file order when they carry no numeric id.
+    """
+    docs = spark.read.schema(FEATURE_COLLECTION_SCHEMA).option("multiLine", "true").json(path)
+    features = docs.select(
+        F.coalesce(F.col("crs.properties.name"), F.lit("urn:ogc:def:crs:OGC:1.3:CRS84")).alias("crs"),
+        F.posexplode("features").alias("position", "feature"),
+    )
+    return features.select(
+        F.coalesce(F.col("feature.id").try_cast("long"), F.col("position") + 1).cast("long").alias("feature_id"),
+        F.coalesce(F.col("feature.properties")["name"], F.lit("")).alias("name"),
+        F.col("feature.geometry").alias("geometry"),
+        F.col("crs"),
+    )

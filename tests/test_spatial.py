@@ -138,3 +138,20 @@ def test_scan_polygons_wraps_polygons(spark, tiny_dir):
     assert all(len(r["polygons"]) >= 1 and len(r["polygons"][0][0][0]) == 2 for r in rows)
     vertices = zones.reproject_vertices(spark, tiny_dir)
     assert vertices.count() == sum(len(ring) for r in rows for poly in r["polygons"] for ring in poly)
+
+
+def test_geojson_file_reader(spark, tmp_path):
+    from farebox.sources.polygons import read_geojson_features
+    # a made-up boundary file for the test
+    collection = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"name": "a"}, "geometry": polygon_feature(square(0, 0, 4, 10))},
+        {"type": "Feature", "properties": {"name": "b"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[square(2, 0, 5, 10)]]}},
+    ]}
+    path = tmp_path / "boundary.geojson"
+    path.write_text(json.dumps(collection, indent=2))
+    features = read_geojson_features(spark, str(path))
+    assert [(r["feature_id"], r["name"]) for r in features.orderBy("feature_id").collect()] == [(1, "a"), (2, "b")]
+    z = spark.createDataFrame([(1, 7, [[square(0, 0, 10, 10)]])], ZONE_SCHEMA)
+    row = spatial.zone_overlap_fraction(z, boundary_polygons(features), None).first()
+    assert row["crz_overlap_fraction"] == pytest.approx(0.5)
