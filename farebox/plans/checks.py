@@ -194,8 +194,8 @@ CHECK_PAIR_ORDER_SQL = STUDY_TRIPS_SQL + """
                          OR coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false))) AS unexpected_count
     FROM processed
 )
-SELECT 'pair:tpep_dropoff_datetime>=tpep_pickup_datetime' AS "check", element_count, missing_count,
-       unexpected_count,
+SELECT 'pair:tpep_dropoff_datetime>=tpep_pickup_datetime' AS "check", element_count,
+       CAST(missing_count AS BIGINT) AS missing_count, CAST(unexpected_count AS BIGINT) AS unexpected_count,
        CASE WHEN element_count - missing_count > 0
             THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
        unexpected_count = 0 AS success
@@ -247,7 +247,8 @@ WITH raw AS (
                          OR coalesce(tpep_dropoff_datetime < tpep_pickup_datetime, false)))
     FROM raw GROUP BY source_file
 )
-SELECT source_file, "check", element_count, missing_count, unexpected_count,
+SELECT source_file, "check", element_count, CAST(missing_count AS BIGINT) AS missing_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
        CASE WHEN element_count - missing_count > 0
             THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
        unexpected_count = 0 AS success
@@ -274,7 +275,8 @@ CHECK_BETWEEN_SQL = STUDY_TRIPS_SQL + """
     UNION ALL SELECT 7, 'between:pickup_year', count(*), count_if(pickup_year IS NULL),
            count_if(pickup_year < 2023 OR pickup_year > (SELECT year(last_month) FROM study_window)) FROM processed
 )
-SELECT "check", element_count, missing_count, unexpected_count,
+SELECT "check", element_count, CAST(missing_count AS BIGINT) AS missing_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
        CASE WHEN element_count - missing_count > 0
             THEN 100.0 * unexpected_count / (element_count - missing_count) END AS unexpected_percent,
        unexpected_count = 0 AS success
