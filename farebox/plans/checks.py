@@ -282,3 +282,23 @@ SELECT "check", element_count, CAST(missing_count AS BIGINT) AS missing_count,
        unexpected_count = 0 AS success
 FROM ranges ORDER BY ordinal
 """
+
+CHECK_NOT_NULL_SQL = STUDY_TRIPS_SQL + """
+, nulls AS (
+    SELECT 0 AS ordinal, 'not_null:passenger_count' AS "check", count(*) AS element_count,
+           count_if(passenger_count IS NULL) AS unexpected_count FROM processed
+    UNION ALL SELECT 1, 'not_null:RatecodeID', count(*), count_if(RatecodeID IS NULL) FROM processed
+    UNION ALL SELECT 2, 'not_null:store_and_fwd_flag', count(*), count_if(store_and_fwd_flag IS NULL) FROM processed
+    UNION ALL SELECT 3, 'not_null:congestion_surcharge', count(*), count_if(congestion_surcharge IS NULL)
+              FROM processed
+    UNION ALL SELECT 4, 'not_null:airport_fee', count(*), count_if(airport_fee IS NULL) FROM processed
+    UNION ALL SELECT 5, 'not_null:cbd_congestion_fee', count(*), count_if(cbd_congestion_fee IS NULL) FROM processed
+    UNION ALL SELECT 6, 'not_null:pickup_borough', count(*), count_if(pickup_borough IS NULL) FROM processed
+    UNION ALL SELECT 7, 'not_null:pickup_zone_name', count(*), count_if(pickup_zone_name IS NULL) FROM processed
+    UNION ALL SELECT 8, 'not_null:pickup_is_crz_zone', count(*), count_if(NOT has_zone_shape) FROM processed
+)
+SELECT "check", element_count, CAST(0 AS BIGINT) AS missing_count, CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       CASE WHEN element_count > 0 THEN 100.0 * unexpected_count / element_count END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM nulls ORDER BY ordinal
+"""

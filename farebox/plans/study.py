@@ -131,8 +131,9 @@ class TripStudy:
 # Reference SQL (DuckDB, over views named after the landed tables) for the
 # shared inputs: the study window from the listing, harmonized trips of the
 # window's files, clean trips, and processed trips without the zone flag,
-# which needs the polygon overlay and has no SQL statement. Used by the tests
-# as an independent second engine.
+# which needs the polygon overlay and has no SQL statement (only whether the
+# pickup zone has a shape, i.e. whether the flag can be known). Used by the
+# tests as an independent second engine.
 STUDY_TRIPS_SQL = r"""
 WITH listed AS (
     SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file_name FROM trip_files
@@ -204,6 +205,7 @@ WITH listed AS (
            dayofweek(c.tpep_pickup_datetime) IN (0, 6) AS pickup_is_weekend,
            c.tpep_pickup_datetime >= TIMESTAMP '2025-01-05 00:00:00' AS post_congestion_pricing,
            z.Borough AS pickup_borough, z.Zone AS pickup_zone_name,
+           c.PULocationID IN (SELECT LocationID FROM zone_shapes) AS has_zone_shape,
            CAST(year(c.tpep_pickup_datetime) AS INTEGER) AS pickup_year,
            CAST(month(c.tpep_pickup_datetime) AS INTEGER) AS pickup_month
     FROM clean c LEFT JOIN zone_lookup z ON c.PULocationID = z.LocationID

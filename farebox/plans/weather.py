@@ -113,3 +113,22 @@ WITH months AS (
 SELECT greatest(range_start, make_date(y, 1, 1)) AS chunk_start, least(range_end, make_date(y, 12, 31)) AS chunk_end
 FROM years ORDER BY chunk_start
 """
+
+INGEST_WEATHER_SQL = WEATHER_RESPONSES_SQL + r"""
+, months AS (
+    SELECT make_date(CAST(substr(name, 17, 4) AS INTEGER), CAST(substr(name, 22, 2) AS INTEGER), 1) AS file_month
+    FROM (SELECT regexp_extract(path, '[^/]*$') AS name FROM trip_files)
+    WHERE regexp_matches(name, '^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$')
+), chunks AS (
+    SELECT greatest(DATE '2023-01-01', make_date(y, 1, 1)) AS chunk_start,
+           least(range_end, make_date(y, 12, 31)) AS chunk_end
+    FROM (SELECT last_day(max(file_month)) AS range_end FROM months),
+         range(2023, 10000) AS years(y)
+    WHERE y <= year(range_end)
+)
+SELECT weather_datetime, temperature_2m, precipitation, snowfall
+FROM hourly
+WHERE response_id IN (
+    SELECT c.response_id FROM chosen c JOIN usable u USING (response_id)
+    JOIN chunks k ON u.start_date = k.chunk_start AND u.end_date = k.chunk_end)
+"""

@@ -37,7 +37,7 @@ def _norm(value):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return dt.datetime.combine(value, dt.time())
-    if isinstance(value, (list, tuple)):
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
         return tuple(_norm(v) for v in value)
     if hasattr(value, "item"):
         return _norm(value.item())

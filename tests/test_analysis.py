@@ -106,6 +106,7 @@ def test_money_sums_exactly_in_cents(spark):
     (analysis.top_zones_by_revenue, analysis.TOP_ZONES_BY_REVENUE_SQL),
     (checks.check_row_count, checks.CHECK_ROW_COUNT_SQL),
     (checks.check_between, checks.CHECK_BETWEEN_SQL),
+    (checks.check_not_null, checks.CHECK_NOT_NULL_SQL),
     (checks.check_pair_order, checks.CHECK_PAIR_ORDER_SQL),
     (checks.raw_validity_suite, checks.RAW_VALIDITY_SUITE_SQL),
 ])

@@ -8,6 +8,7 @@ import pytest
 from farebox.functions.projection import LambertConic
 from farebox.operators import spatial
 from farebox.plans import zones
+from oracle import compare
 from farebox.sources.polygons import boundary_polygons, scan_polygons
 
 ZONE_SCHEMA = "shape_id long, LocationID long, polygons array<array<array<array<double>>>>"
@@ -155,3 +156,13 @@ def test_geojson_file_reader(spark, tmp_path):
     z = spark.createDataFrame([(1, 7, [[square(0, 0, 10, 10)]])], ZONE_SCHEMA)
     row = spatial.zone_overlap_fraction(z, boundary_polygons(features), None).first()
     assert row["crz_overlap_fraction"] == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (zones.scan_polygons, zones.SCAN_POLYGONS_SQL),
+    (zones.reproject_vertices, zones.REPROJECT_VERTICES_SQL),
+    (zones.scan_zone_lookup, zones.SCAN_ZONE_LOOKUP_SQL),
+])
+def test_matches_reference_sql(spark, small_dir, job, sql):
+    ok, message = compare(job(spark, small_dir), sql, small_dir)
+    assert ok, message

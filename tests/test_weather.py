@@ -81,6 +81,7 @@ def test_roundtrip_keeps_rows(spark, tiny_dir):
     (weather_jobs.weather_year_chunks, weather_jobs.WEATHER_YEAR_CHUNKS_SQL),
     (weather_jobs.weather_from_json, weather_jobs.WEATHER_FROM_JSON_SQL),
     (weather_jobs.union_weather_chunks, weather_jobs.UNION_WEATHER_CHUNKS_SQL),
+    (weather_jobs.ingest_weather, weather_jobs.INGEST_WEATHER_SQL),
 ])
 def test_matches_reference_sql(spark, small_dir, job, sql):
     ok, message = compare(job(spark, small_dir), sql, small_dir)
