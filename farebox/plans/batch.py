@@ -303,8 +303,8 @@ GROUP BY pickup_year, pickup_month ORDER BY pickup_year, pickup_month
 """
 
 UNMATCHED_DIMENSIONS_SQL = STUDY_TRIPS_SQL + """
-SELECT count_if(pickup_borough IS NULL) AS missing_borough,
-       count_if(NOT has_zone_shape) AS missing_crz_flag,
+SELECT CAST(count_if(pickup_borough IS NULL) AS BIGINT) AS missing_borough,
+       CAST(count_if(NOT has_zone_shape) AS BIGINT) AS missing_crz_flag,
        coalesce(list_sort(list_distinct(list(PULocationID) FILTER (WHERE pickup_borough IS NULL
                                                                 OR NOT has_zone_shape))), []) AS unmatched_zone_ids
 FROM processed
