@@ -19,7 +19,10 @@ from farebox.session import Tables, file_versions, session_cached, shared_dir
 from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
 from farebox.sources import manifest, polygons, trips, weather
 
+
 class TripStudy:
+    """One landing folder's inputs, window and derived DataFrames, built lazily."""
+
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS) -> "TripStudy":
         """The study of ``data_dir`` shared by the jobs of one application.
