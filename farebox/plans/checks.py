@@ -302,3 +302,20 @@ SELECT "check", element_count, CAST(0 AS BIGINT) AS missing_count, CAST(unexpect
        unexpected_count = 0 AS success
 FROM nulls ORDER BY ordinal
 """
+
+
+class RawFilesInvalid(RuntimeError):
+    """At least one landed raw file failed a raw suite."""
+
+
+def require_valid_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``validate_raw_files``, failing the run when any file fails a check.
+
+    The per-file verdicts are one row per landed file, so collecting the failed
+    ones to report them is bounded by the number of files.
+    """
+    verdicts = validate_raw_files(spark, data_dir)
+    failed = [r["source_file"] for r in verdicts.filter(~F.col("success")).select("source_file").collect()]
+    if failed:
+        raise RawFilesInvalid(f"{len(failed)} raw files failed validation: {', '.join(sorted(failed))}")
+    return verdicts

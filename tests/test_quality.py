@@ -94,3 +94,10 @@ def test_file_verdicts_agree_with_both_suites(spark, tiny_dir):
         assert row["failed_checks"] == sorted(failed[name])
         assert row["passed"] == 45 - len(failed[name])
         assert row["success"] == (not failed[name])
+
+
+def test_raw_file_verdict_fails_the_run(spark, tiny_dir):
+    import pytest
+    from farebox.plans import checks
+    with pytest.raises(checks.RawFilesInvalid, match="raw files failed validation"):
+        checks.require_valid_raw_files(spark, tiny_dir)
