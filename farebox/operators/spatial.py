@@ -294,8 +294,8 @@ def dissolve_boundary(boundary: DataFrame, projection: LambertConic | None) -> D
 def _relevant_boundary_edges(zone_edges: DataFrame, boundary_edges: DataFrame, strip_width: float) -> DataFrame:
     """Boundary edges whose x-range overlaps a zone's, clipped to that range, one row per (zone, edge).
 
-    The pairing is an equi-join on coarse x strips followed by de-duplication,
-    so zones never meet boundary edges far away from them.
+    The pairing is an equi-join on coarse x strips, so zones never meet
+    boundary edges far away from them.
     """
     zones = zone_edges.groupBy("gkey").agg(F.min("lx").alias("zx0"), F.max("rx").alias("zx1"))
     s = F.lit(float(strip_width))
@@ -303,10 +303,13 @@ def _relevant_boundary_edges(zone_edges: DataFrame, boundary_edges: DataFrame, s
         F.sequence(F.floor(F.col("zx0") / s), F.floor(F.col("zx1") / s))).alias("strip"))
     edge_strips = boundary_edges.select("eid", "lx", "ly", "rx", "ry", "c", F.explode(
         F.sequence(F.floor(F.col("lx") / s), F.floor(F.col("rx") / s))).alias("strip"))
+    # a (zone, edge) pair meets in every strip both span; keep it only in the
+    # strip where their shared x-range starts, so no de-duplication shuffle is needed
+    first_shared = F.floor(F.greatest(F.col("zx0"), F.col("lx")) / s)
     pairs = (
         zone_strips.join(edge_strips, "strip")
         .filter((F.col("lx") < F.col("zx1")) & (F.col("rx") > F.col("zx0")))
-        .dropDuplicates(["gkey", "eid"])
+        .filter(F.col("strip") == first_shared)
     )
     clx = F.greatest(F.col("lx"), F.col("zx0"))
     crx = F.least(F.col("rx"), F.col("zx1"))
