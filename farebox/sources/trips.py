@@ -67,18 +67,38 @@ def _exact(df: DataFrame, name: str) -> Column | None:
     return F.col(f"`{name}`") if name in df.columns else None
 
 
+def _wall_clock_from_nanos(column: Column) -> Column:
+    """Nanoseconds since 1970-01-01 00:00 wall clock, as TIMESTAMP_NTZ (sub-microseconds dropped).
+
+    Files written with nanosecond timestamps read as longs when Spark's
+    ``spark.sql.legacy.parquet.nanosAsLong`` is set; the arithmetic is exact and
+    independent of the session time zone.
+    """
+    billion = F.lit(1_000_000_000)
+    remainder = F.pmod(column, billion)
+    # (value - remainder) is an exact multiple of 10^9, so the quotient rounds to the exact second
+    seconds = F.round((column - remainder) / billion).cast("long")
+    micros = F.floor(remainder / F.lit(1000)).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros, F.timestamp_add("SECOND", seconds, epoch))
+
+
 def harmonize(df: DataFrame) -> DataFrame:
     """Project one era onto the contract: renames, id widening, missing columns as null.
 
-    Values pass unchanged. Columns outside the contract are dropped; the raw
-    schema suite reports them before this step.
+    Values pass unchanged. Timestamps stored as nanosecond longs become wall-clock
+    timestamps. Columns outside the contract are dropped; the raw schema suite
+    reports them before this step.
     """
     df = rename_drifted(df)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     out = []
     for name, spark_type in RAW_TRIP_COLUMNS + (("source_file", "string"),):
         column = _exact(df, name)
         if column is None:
             column = F.lit(None)
+        elif spark_type == "timestamp_ntz" and types[name] == "bigint":
+            column = _wall_clock_from_nanos(column)
         out.append(column.cast(spark_type).alias(name))
     return df.select(out)
 

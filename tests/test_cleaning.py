@@ -103,3 +103,15 @@ def test_cleaning_is_idempotent_and_partitions_input(spark, small_dir):
 def test_matches_reference_sql(spark, small_dir, job, sql):
     ok, message = compare(job(spark, small_dir), sql, small_dir)
     assert ok, message
+
+
+def test_nanosecond_timestamps_are_read_as_wall_clock(spark):
+    from farebox.sources.trips import harmonize
+    nanos = [1_709_865_000_123_456_789, 0, -1_000_000_001, 1_709_865_000_999_999_999]
+    df = spark.createDataFrame([(n, n + 60_000_000_000, "f") for n in nanos],
+                               "tpep_pickup_datetime bigint, tpep_dropoff_datetime bigint, source_file string")
+    out = harmonize(df).collect()
+    assert [r["tpep_pickup_datetime"] for r in out] == [
+        dt.datetime(2024, 3, 8, 2, 30, 0, 123456), dt.datetime(1970, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 58, 999999),
+        dt.datetime(2024, 3, 8, 2, 30, 0, 999999)]
+    assert out[1]["tpep_dropoff_datetime"] == dt.datetime(1970, 1, 1, 0, 1)
