@@ -218,10 +218,8 @@ def layered_areas(edges: DataFrame, max_strips: int = 65536) -> DataFrame:
         .distinct()
     )
     by_x = Window.partitionBy("gkey").orderBy("x")
-    ranked = materialize(cuts.withColumn("idx", F.dense_rank().over(by_x)))
-    slabs = ranked.withColumn("xb", F.lead("x").over(by_x)).filter(F.col("xb").isNotNull()).select(
-        "gkey", "idx", F.col("x").alias("xa"), "xb"
-    )
+    ranked = materialize(cuts.withColumns({"idx": F.dense_rank().over(by_x), "xb": F.lead("x").over(by_x)}))
+    slabs = ranked.filter(F.col("xb").isNotNull()).select("gkey", "idx", F.col("x").alias("xa"), "xb")
     left = ranked.select("gkey", F.col("x").alias("lx"), F.col("idx").alias("i0"))
     right = ranked.select("gkey", F.col("x").alias("rx"), F.col("idx").alias("i1"))
     spans = (
