@@ -33,7 +33,8 @@ class TripStudy:
         """
         tables = Tables(spark, data_dir)
         names = ("trip_files", "zone_lookup", "zone_shapes", "crz_boundary", "weather_responses") + Tables.TRIP_TABLES
-        key = ("study", data_dir, repr(params), file_versions(spark, [tables.path(n) for n in names]))
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        key = ("study", data_dir, repr(params), zone, file_versions(spark, [tables.path(n) for n in names]))
         return session_cached(spark, key, lambda: cls(spark, data_dir, params))
 
     def __init__(self, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS):

@@ -83,6 +83,16 @@ def _wall_clock_from_nanos(column: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.timestamp_add("SECOND", seconds, epoch))
 
 
+def _wall_clock_from_instant(column: Column, session_zone: str) -> Column:
+    """A zone-aware timestamp whose stored instant encodes a wall clock read as UTC, as TIMESTAMP_NTZ.
+
+    Sessions that do not infer TIMESTAMP_NTZ from Parquet read wall-clock times
+    as instants; casting them would shift them by the session's offset, so the
+    cast is undone by converting from the session zone back to UTC.
+    """
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), column.cast("timestamp_ntz"))
+
+
 def harmonize(df: DataFrame) -> DataFrame:
     """Project one era onto the contract: renames, id widening, missing columns as null.
 
@@ -92,6 +102,7 @@ def harmonize(df: DataFrame) -> DataFrame:
     """
     df = rename_drifted(df)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
     out = []
     for name, spark_type in RAW_TRIP_COLUMNS + (("source_file", "string"),):
         column = _exact(df, name)
@@ -99,6 +110,8 @@ def harmonize(df: DataFrame) -> DataFrame:
             column = F.lit(None)
         elif spark_type == "timestamp_ntz" and types[name] == "bigint":
             column = _wall_clock_from_nanos(column)
+        elif spark_type == "timestamp_ntz" and types[name] == "timestamp":
+            column = _wall_clock_from_instant(column, session_zone)
         out.append(column.cast(spark_type).alias(name))
     return df.select(out)
 

@@ -115,3 +115,17 @@ def test_nanosecond_timestamps_are_read_as_wall_clock(spark):
         dt.datetime(2024, 3, 8, 2, 30, 0, 123456), dt.datetime(1970, 1, 1), dt.datetime(1969, 12, 31, 23, 59, 58, 999999),
         dt.datetime(2024, 3, 8, 2, 30, 0, 999999)]
     assert out[1]["tpep_dropoff_datetime"] == dt.datetime(1970, 1, 1, 0, 1)
+
+
+def test_zone_aware_timestamps_keep_their_wall_clock(spark):
+    from farebox.sources.trips import harmonize
+    # an instant whose UTC reading is the wall clock, as a session without
+    # TIMESTAMP_NTZ inference reads a wall-clock Parquet timestamp
+    instant = dt.datetime(2024, 3, 10, 7, 30, tzinfo=dt.timezone.utc)
+    aware = spark.createDataFrame([(instant, "f")], "tpep_pickup_datetime timestamp, source_file string")
+    for zone in ("America/New_York", "Asia/Tokyo", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert harmonize(aware).first()["tpep_pickup_datetime"] == dt.datetime(2024, 3, 10, 7, 30)
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")
