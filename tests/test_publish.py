@@ -120,3 +120,12 @@ def test_landing_folder_listing_and_csv_lookup(spark, tmp_path):
     lookup = enrich.zone_lookup_dimension(read_zone_lookup(spark, str(csv))).orderBy("PULocationID").collect()
     assert [tuple(r) for r in lookup] == [(1, "EWR", "Newark Airport"), (2, "Queens", "Jamaica Bay"),
                                           (265, "N/A", None)]
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, capsys):
+    from farebox.__main__ import find_job, main
+    assert find_job("latest_month") is ingest.latest_month
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    assert main(["latest_month", tiny_dir, "--show", "1"]) == 0
+    assert "latest_month" in capsys.readouterr().out
