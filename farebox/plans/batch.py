@@ -153,18 +153,26 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
     """Load, clean, enrich, write, gate and publish; returns the published table as read back.
 
     One pass over the raw trips does the cleaning report (observed metrics),
-    the cleaning, the enrichment and the partitioned write. The gate then
+    the cleaning, the enrichment and the partitioned write: the raw rows are
+    grouped by pickup month first, and everything after that shuffle runs in
+    the writing stage. The gate then
     scans the staged output once; only if all 20 checks pass is the staging
     folder renamed into the newest version. A failed gate publishes nothing.
     """
     spark = study.spark
+    pickup = F.col("tpep_pickup_datetime")
+    by_month = study.harmonized.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
+    spread = published.spread_by_month(by_month).drop("pickup_year", "pickup_month")
+    # Observed after the shuffle, the cleaning counts are taken in the write's
+    # result stage, where each partition's metrics count once even if a lost
+    # executor forces upstream work to run again.
     observation = Observation("cleaning_rules")
-    observed = study.harmonized.observe(observation, *_rule_metrics(study))
+    observed = spread.observe(observation, *_rule_metrics(study))
     clean = cleaning.clean_trips(observed, study.window, study.params)
     processed = enrich.enrich_trips(clean, study.lookup, study.flags, study.params)
 
     staging = published.staging_path(spark, table_root)
-    published.write_partitioned(processed, staging)
+    published.write_partitioned(processed, staging, spread=False)
     violations = dict(observation.get)
 
     staged = spark.read.parquet(staging)

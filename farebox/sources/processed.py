@@ -53,10 +53,13 @@ def spread_by_month(df: DataFrame, salt_buckets: int = 64) -> DataFrame:
     return df.repartition(partitions, *PARTITION_COLUMNS, salt)
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write processed trips as Parquet partitioned by pickup year and month into a new folder."""
+def write_partitioned(df: DataFrame, path: str, spread: bool = True) -> None:
+    """Write processed trips as Parquet partitioned by pickup year and month into a new folder.
+
+    ``spread=False`` when the rows were already grouped by month upstream.
+    """
     (
-        spread_by_month(df)
+        (spread_by_month(df) if spread else df)
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
