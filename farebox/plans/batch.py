@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from farebox.operators import cleaning, demand, enrich, suites
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
-from farebox.plans.weather import study_weather
+from farebox.plans.weather import (
+    INGEST_WEATHER_SELECT_SQL,
+    WEATHER_CHUNKS_CTE_SQL,
+    WEATHER_RESPONSES_SQL,
+    study_weather,
+)
 from farebox.session import fresh_dir
 from farebox.sources import processed as published
 from farebox.sources.trips import HARMONIZED_NAMES
@@ -317,3 +322,29 @@ SELECT CAST(count_if(pickup_borough IS NULL) AS BIGINT) AS missing_borough,
                                                                 OR NOT has_zone_shape))), []) AS unmatched_zone_ids
 FROM processed
 """
+
+
+def _null_count_map(names: tuple[str, ...], null_tests: dict[str, str]) -> str:
+    entries = [f"'{n}': CAST(count_if({null_tests.get(n, chr(34) + n + chr(34) + ' IS NULL')}) AS BIGINT)"
+               for n in names]
+    return "MAP {" + ", ".join(entries) + "}"
+
+
+TABLE_PROFILE_SQL = (
+    STUDY_TRIPS_SQL
+    + WEATHER_RESPONSES_SQL.replace("WITH parsed AS", ", parsed AS", 1)
+    + WEATHER_CHUNKS_CTE_SQL
+    + ", study_weather AS (" + INGEST_WEATHER_SELECT_SQL + ")\n"
+    + "SELECT 'raw_trips' AS dataset, count(*) AS rows, min(tpep_pickup_datetime) AS min_time, "
+    + "max(tpep_pickup_datetime) AS max_time, "
+    + _null_count_map(HARMONIZED_NAMES, {}) + " AS null_counts FROM harmonized\n"
+    + "UNION ALL SELECT 'processed_trips', count(*), min(tpep_pickup_datetime), max(tpep_pickup_datetime), "
+    + _null_count_map(enrich.PROCESSED_NAMES, {
+        "tpep_pickup_datetime_utc": "tpep_pickup_datetime IS NULL",
+        "tpep_dropoff_datetime_utc": "tpep_dropoff_datetime IS NULL",
+        "pickup_is_crz_zone": "NOT has_zone_shape",
+    }) + " FROM processed\n"
+    + "UNION ALL SELECT 'weather', count(*), min(weather_datetime), max(weather_datetime), "
+    + _null_count_map(("weather_datetime", "temperature_2m", "precipitation", "snowfall"), {})
+    + " FROM study_weather\n"
+)

@@ -114,7 +114,7 @@ SELECT greatest(range_start, make_date(y, 1, 1)) AS chunk_start, least(range_end
 FROM years ORDER BY chunk_start
 """
 
-INGEST_WEATHER_SQL = WEATHER_RESPONSES_SQL + r"""
+WEATHER_CHUNKS_CTE_SQL = r"""
 , months AS (
     SELECT make_date(CAST(substr(name, 17, 4) AS INTEGER), CAST(substr(name, 22, 2) AS INTEGER), 1) AS file_month
     FROM (SELECT regexp_extract(path, '[^/]*$') AS name FROM trip_files)
@@ -126,9 +126,14 @@ INGEST_WEATHER_SQL = WEATHER_RESPONSES_SQL + r"""
          range(2023, 10000) AS years(y)
     WHERE y <= year(range_end)
 )
+"""
+
+INGEST_WEATHER_SELECT_SQL = """
 SELECT weather_datetime, temperature_2m, precipitation, snowfall
 FROM hourly
 WHERE response_id IN (
     SELECT c.response_id FROM chosen c JOIN usable u USING (response_id)
     JOIN chunks k ON u.start_date = k.chunk_start AND u.end_date = k.chunk_end)
 """
+
+INGEST_WEATHER_SQL = WEATHER_RESPONSES_SQL + WEATHER_CHUNKS_CTE_SQL + INGEST_WEATHER_SELECT_SQL

@@ -90,6 +90,7 @@ def test_reconcile_and_known_zones(spark, small_dir):
     (checks.partition_profile, checks.PARTITION_PROFILE_SQL),
     (batch.write_partitioned, batch.WRITE_PARTITIONED_SQL),
     (batch.unmatched_dimensions, batch.UNMATCHED_DIMENSIONS_SQL),
+    (batch.table_profile, batch.TABLE_PROFILE_SQL),
 ])
 def test_matches_reference_sql(spark, small_dir, job, sql):
     ok, message = compare(job(spark, small_dir), sql, small_dir)
