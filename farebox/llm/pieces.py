@@ -171,7 +171,10 @@ class PieceCodec:
         return data.removeprefix(b" ").decode(errors="replace")
 
 
-codec = lru_cache(2)(PieceCodec)
+@lru_cache(2)
+def codec(model_file: str) -> PieceCodec:
+    """The codec of a model, loaded once for each worker."""
+    return PieceCodec(model_file)
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
