@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Texts turned into Python strings at a time.
 TEXTS_AT_ONCE = 256
@@ -18,15 +19,15 @@ def map_texts(rows: DataFrame, added: str, start: Callable[[], Callable[[list[st
     of texts into one Arrow array for each added column.
     """
     others = [c for c in rows.columns if c != "text"]
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others), added])
+    schema = StructType([*(rows.schema[c] for c in others), *StructType.fromDDL(added)])
+    names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work, names = start(), None
+        work = start()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 made = work(part.column("text").to_pylist())
-                names = names or others + [c.split()[0] for c in added.split(", ")]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), *made], names=names)
 
     return rows.mapInArrow(run, schema)

@@ -183,9 +183,13 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of their group, with exactly the columns given; rows without an id stay."""
-    beaten = near_groups(docs, shingle_words, max_bits).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(beaten, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with the smallest id of their group, with exactly the columns given.
+
+    Rows without an id stay; of rows with equal ids, all stay if one does.
+    """
+    own = F.max(F.col("doc_id") == F.col("component_id"))
+    beaten = near_groups(docs, shingle_words, max_bits).groupBy("doc_id").agg(own.alias("own")).filter("not own").select("doc_id")
+    return docs.join(beaten.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,25 +121,25 @@ def fit(texts: list[str], toxic: list[int]) -> tuple[tuple[bytes, bytes], np.nda
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of every row, learnt from at most ``most`` labelled rows outside the held-out fold."""
-    rows = docs.select("doc_id", whole_text(docs["text"]).alias("text"))
-    held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD
-    sample = training_sample(rows, labels, "toxic", ~held_out, most).select("text", "y").toPandas()
+    """Every row as ``doc``, with ``held_out`` and ``score``, learnt from at most ``most`` labelled rows outside the held-out fold."""
+    held_out = fold(docs["doc_id"], FOLDS) == HELD_OUT_FOLD
+    text = whole_text(docs["text"]).alias("text")
+    sample = training_sample(docs.select("doc_id", text), labels, "toxic", ~held_out, most).select("text", "y").toPandas()
     dictionaries, weights = fit(sample["text"].tolist(), sample["y"].astype(int).tolist())
 
     def start():
         return lambda texts: [pa.array(1 / (1 + np.exp(-np.array([distances(t, dictionaries) for t in texts]) @ weights)), pa.float64())]
 
-    return map_texts(rows.select("doc_id", held_out.alias("held_out"), "text"), "score double", start)
+    return map_texts(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), held_out.alias("held_out"), text), "score double", start)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with exactly the columns given."""
-    toxic = score_toxicity(docs, labels).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return score_toxicity(docs, labels).filter(F.col("score") < threshold).select("doc.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, and whether it was held out from learning."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, read_table(spark, data_dir, "labels"))
+    return scored.select("doc.doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
