@@ -121,14 +121,21 @@ def sampled_strings(docs: DataFrame, length: int) -> DataFrame:
     def sample():
         def work(texts: list[str]) -> list[pa.Array]:
             found = [samples(np.frombuffer(text.encode(), "u1"), length) for text in texts]
-            return [pa.array([at.astype("i4") for at, _ in found], pa.list_(pa.int32())), pa.array([h.view("i8") for _, h in found], pa.list_(pa.int64()))]
+            distinct = [np.unique(grams.view("i8"), return_counts=True) for _, grams in found]
+            longs = pa.list_(pa.int64())
+            return [
+                pa.array([at.astype("i4") for at, _ in found], pa.list_(pa.int32())), pa.array([grams.view("i8") for _, grams in found], longs),
+                pa.array([grams for grams, _ in distinct], longs), pa.array([n for _, n in distinct], longs),
+            ]
 
         return work
 
-    sampled = map_texts(docs, "at array<int>, gram array<bigint>", sample).filter("size(at) > 0").checkpoint()
-    each = sampled.select("row", F.inline(F.arrays_zip("at", "gram")))
-    common = each.groupBy("gram").count().filter("count > 1").select("gram")
-    known = each.join(common, "gram").groupBy("row").agg(F.collect_list("at").alias("again"))
+    added = "at array<int>, gram array<bigint>, own array<bigint>, times array<bigint>"
+    sampled = map_texts(docs, added, sample).filter("size(at) > 0").checkpoint()
+    # One row for each text and sample, so that a text that repeats itself does not make its sample a hot key.
+    each = sampled.select("row", F.inline(F.arrays_zip(F.col("own").alias("gram"), "times")))
+    common = each.groupBy("gram").agg(F.sum("times").alias("n")).filter("n > 1").select("gram")
+    known = each.join(common, "gram").groupBy("row").agg(F.collect_list("gram").alias("again"))
     marked = sampled.join(known, "row").withColumnRenamed("row", "at_row").hint("shuffle_hash")
     texts = docs.join(marked, docs["row"] == marked["at_row"]).select("row", "text", "at", "again", "gram")
 
@@ -140,7 +147,7 @@ def sampled_strings(docs: DataFrame, length: int) -> DataFrame:
                 at, again, gram = (batch.column(c)[i].values.to_numpy() for c in ("at", "again", "gram"))
                 low, high = first_starts(at, gram.view("u8"), length)
                 low, high = np.maximum(low, 0), np.minimum(high, len(data) - length)
-                for j in np.flatnonzero((low <= high) & np.isin(at, again)):
+                for j in np.flatnonzero((low <= high) & np.isin(gram, again)):
                     key = int(gram[j]), int(at[j] - low[j]), int(at[j] - high[j]), data[low[j] : high[j] + length]
                     met.setdefault(key, []).append({"row": batch.column("row")[i].as_py(), "at": int(at[j])})
             columns = [list(x) for x in zip(*met)] or [[], [], [], []]
