@@ -13,7 +13,10 @@ def fold(doc_id: Column, folds: int) -> Column:
 def training_sample(rows: DataFrame, labels: DataFrame, label: str, learn: Column, most: int) -> DataFrame:
     """At most ``most`` rows that have a label and lie in the folds to learn from, with the label as ``y``.
 
-    Rows are taken in the order of a hash of their id, so that reruns agree.
+    Ids are chosen in the order of their hash, so that reruns agree; only then
+    are the rows fetched. Where ids repeat, so do their rows.
     """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("double").alias("y"))
-    return rows.filter(learn).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    ids = rows.filter(learn).select("doc_id").distinct().join(known, "doc_id")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return rows.join(F.broadcast(chosen), "doc_id")
