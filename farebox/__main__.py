@@ -11,6 +11,7 @@ or spark-defaults.conf).
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 JOB_MODULES = ("ingest", "batch", "zones", "weather", "analysis", "checks")
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    logging.basicConfig(level=logging.WARNING, format="%(message)s")
+    logging.getLogger("farebox").setLevel(logging.INFO)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
     job(spark, args.data_dir).show(args.show, truncate=False)

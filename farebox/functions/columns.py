@@ -31,9 +31,19 @@ def year_month(year: str | Column = "pickup_year", month: str | Column = "pickup
 
 
 def money_total(column: str) -> Column:
-    """Sum of a money column rounded half up to cents, summed exactly; nulls skipped."""
-    cents = F.col(column).try_cast(MONEY)
-    return F.round(F.sum(cents), 2).cast("double")
+    """Sum of a money column rounded half up to cents, summed exactly; only nulls are skipped."""
+    return exact_aggregate(F.sum, F.col(column), MONEY, 2)
+
+
+def exact_aggregate(aggregate, values: Column, kind: str, digits: int) -> Column:
+    """A sum or mean over decimals of type ``kind``, rounded half up.
+
+    Where a value has no such decimal (NaN, infinity, or too large), all values
+    of the group are aggregated as doubles instead, so that none is left out.
+    """
+    exact = values.try_cast(kind)
+    return (F.when(F.count(exact) == F.count(values), F.round(aggregate(exact), digits).cast("double"))
+            .otherwise(F.round(aggregate(values), digits)))
 
 
 def percent_half_up(part: Column, whole: Column, digits: int = 2) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import money_total, year_month
+from farebox.functions.columns import exact_aggregate, hour_start, money_total, year_month
 from farebox.settings import DEFAULT_PARAMS, WEEKDAY_NAMES, StudyParams
 
 
@@ -24,6 +24,11 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_hour").agg(_trips()).orderBy("pickup_hour")
 
 
+def hourly_zone_demand(trips: DataFrame) -> DataFrame:
+    """Trips per pickup zone id and wall-clock hour; hours without trips have no row."""
+    return trips.groupBy("PULocationID", hour_start("tpep_pickup_datetime").alias("hr")).agg(_trips())
+
+
 def trips_by_weekday(trips: DataFrame) -> DataFrame:
     """Trips per weekday (1 = Sunday) with a short label, ascending."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
@@ -49,8 +54,7 @@ def revenue_by_borough(trips: DataFrame) -> DataFrame:
 
 
 def _mean_distance(digits: int):
-    exact = F.avg(F.col("trip_distance").try_cast("decimal(20,4)"))
-    return F.round(exact, digits).cast("double")
+    return exact_aggregate(F.avg, F.col("trip_distance"), "decimal(20,4)", digits)
 
 
 def avg_distance(trips: DataFrame) -> DataFrame:

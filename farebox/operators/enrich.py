@@ -111,6 +111,13 @@ def join_pickup_flag(trips: DataFrame, flags: DataFrame) -> DataFrame:
     return trips.join(broadcast_if_small(pickup_flag_dimension(flags)), "PULocationID", "left").select(columns)
 
 
+def add_trip_features(clean: DataFrame, lookup: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """Everything of processed trips but the zone flag, which only some analyses need."""
+    df = fill_nulls(clean.select(*RAW_TRIP_NAMES), params)
+    df = utc_timestamps(calendar_features(df), params)
+    return join_zone_lookup(policy_period_flag(df, params), lookup)
+
+
 def enrich_trips(clean: DataFrame, lookup: DataFrame, flags: DataFrame,
                  params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Clean trips to processed trips: fills, calendar, UTC, toll period, zone names and flag.
@@ -118,11 +125,5 @@ def enrich_trips(clean: DataFrame, lookup: DataFrame, flags: DataFrame,
     Both dimensions are broadcast after a size check, so the trips are never
     shuffled; the result has exactly the 31 processed columns.
     """
-    df = clean.select(*RAW_TRIP_NAMES)
-    df = fill_nulls(df, params)
-    df = calendar_features(df)
-    df = utc_timestamps(df, params)
-    df = policy_period_flag(df, params)
-    df = join_zone_lookup(df, lookup)
-    df = join_pickup_flag(df, flags)
+    df = join_pickup_flag(add_trip_features(clean, lookup, params), flags)
     return df.select([F.col(name).cast(t).alias(name) for name, t in PROCESSED_COLUMNS])

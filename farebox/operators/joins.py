@@ -39,11 +39,7 @@ def unique_key(dim: DataFrame, key: str, what: str) -> DataFrame:
     The check is part of the plan (``raise_error`` on a per-key count), so it
     costs one small aggregation over the dimension and no extra action.
     """
+    # A filter is kept even where the query needs no column of the dimension.
     counted = dim.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checked = counted.withColumn(
-        key,
-        F.when(F.col("_key_rows") > 1,
-               F.raise_error(F.concat(F.lit(f"{what}: repeated {key} "), F.col(key).cast("string"))))
-        .otherwise(F.col(key)),
-    )
-    return checked.drop("_key_rows")
+    repeated = F.raise_error(F.concat(F.lit(f"{what}: repeated {key} "), F.col(key).cast("string"))).cast("boolean")
+    return counted.filter(F.when(F.col("_key_rows") > 1, repeated).otherwise(F.lit(True))).drop("_key_rows")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import hour_start, money_total, pearson, seconds_between, year_month
+from farebox.functions.columns import exact_aggregate, hour_start, money_total, pearson, seconds_between, year_month
 from farebox.operators.joins import broadcast_if_small
 from farebox.settings import DEFAULT_PARAMS, StudyParams
 
@@ -103,7 +103,7 @@ def crz_trip_mix(related: DataFrame) -> DataFrame:
     return (
         related.groupBy("post_congestion_pricing")
         .agg(
-            F.round(F.avg(F.col("trip_distance").try_cast("decimal(20,4)")), 3).cast("double").alias("avg_distance_mi"),
+            exact_aggregate(F.avg, F.col("trip_distance"), "decimal(20,4)", 3).alias("avg_distance_mi"),
             F.round(mean_minutes, 2).cast("double").alias("avg_duration_min"),
             _trips(),
         )

@@ -14,72 +14,81 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return TripStudy.of(spark, data_dir).processed
 
 
+def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TripStudy.of(spark, data_dir).featured
+
+
+def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup zone and wall-clock hour, the grain on which demand is modelled."""
+    return demand.hourly_zone_demand(TripStudy.of(spark, data_dir).clean)
+
+
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips per local pickup hour."""
-    return demand.trips_by_hour(_processed(spark, data_dir))
+    return demand.trips_by_hour(_featured(spark, data_dir))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips per pickup weekday, with a short label."""
-    return demand.trips_by_weekday(_processed(spark, data_dir))
+    return demand.trips_by_weekday(_featured(spark, data_dir))
 
 
 def trips_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips before and after the toll start."""
-    return demand.trips_by_period(_processed(spark, data_dir))
+    return demand.trips_by_period(_featured(spark, data_dir))
 
 
 def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and trips per pickup borough, highest revenue first."""
-    return demand.revenue_by_borough(_processed(spark, data_dir))
+    return demand.revenue_by_borough(_featured(spark, data_dir))
 
 
 def avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip distance over all processed trips."""
-    return demand.avg_distance(_processed(spark, data_dir))
+    return demand.avg_distance(_featured(spark, data_dir))
 
 
 def avg_distance_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip distance per pickup borough, longest first."""
-    return demand.avg_distance_by_borough(_processed(spark, data_dir))
+    return demand.avg_distance_by_borough(_featured(spark, data_dir))
 
 
 def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed trips per pickup month."""
-    return demand.monthly_trips(_processed(spark, data_dir))
+    return demand.monthly_trips(_featured(spark, data_dir))
 
 
 def airport_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pickups at each airport zone."""
     study = TripStudy.of(spark, data_dir)
-    return demand.airport_monthly(study.processed, study.params)
+    return demand.airport_monthly(study.featured, study.params)
 
 
 def airport_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly airport pickups with one column per airport."""
     study = TripStudy.of(spark, data_dir)
-    return demand.airport_pivot(study.processed, study.params)
+    return demand.airport_pivot(study.featured, study.params)
 
 
 def outer_borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pickups per borough other than Manhattan."""
-    return demand.outer_borough_monthly(_processed(spark, data_dir))
+    return demand.outer_borough_monthly(_featured(spark, data_dir))
 
 
 def outer_borough_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Bronx and Brooklyn pickups side by side."""
     study = TripStudy.of(spark, data_dir)
-    return demand.outer_borough_pivot(demand.outer_borough_monthly(study.processed), study.params)
+    return demand.outer_borough_pivot(demand.outer_borough_monthly(study.featured), study.params)
 
 
 def top_zones_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones by name and borough."""
-    return demand.top_zones_by_trips(_processed(spark, data_dir))
+    return demand.top_zones_by_trips(_featured(spark, data_dir))
 
 
 def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones earning the most revenue."""
-    return demand.top_zones_by_revenue(_processed(spark, data_dir))
+    return demand.top_zones_by_revenue(_featured(spark, data_dir))
 
 
 def crz_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +275,8 @@ SELECT pickup_zone_name, pickup_borough,
 FROM processed GROUP BY pickup_zone_name, pickup_borough
 ORDER BY revenue DESC, pickup_zone_name NULLS LAST, pickup_borough NULLS LAST LIMIT 10
 """
+
+HOURLY_ZONE_DEMAND_SQL = STUDY_TRIPS_SQL + """
+SELECT PULocationID, CAST(date_trunc('hour', tpep_pickup_datetime) AS TIMESTAMP) AS hr, count(*) AS trips
+FROM clean GROUP BY ALL
+"""

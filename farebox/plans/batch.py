@@ -16,7 +16,7 @@ from farebox.plans.weather import (
     WEATHER_RESPONSES_SQL,
     study_weather,
 )
-from farebox.session import fresh_dir
+from farebox.session import list_dir_names, table_dir
 from farebox.sources import processed as published
 from farebox.sources.trips import HARMONIZED_NAMES
 
@@ -204,35 +204,29 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
 
 
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch job into a new table root and return the published table."""
-    study = TripStudy.of(spark, data_dir)
-    table, report = run_batch(study, fresh_dir(spark, "processed_trips"))
-    study.last_published = (table, report)
-    return table
+    """Run the whole batch job and return the published table, which replaces the version before for its readers."""
+    return run_batch(TripStudy.of(spark, data_dir), table_dir(spark, "processed_trips", data_dir))[0]
 
 
 def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
-    """The table published by the latest batch run of this application, running one if none has."""
-    study = TripStudy.of(spark, data_dir)
-    if study.last_published is None:
+    """The table that readers see, from whichever application published it; the first caller publishes one."""
+    root = table_dir(spark, "processed_trips", data_dir)
+    if not any(name.startswith(published.VERSION_PREFIX) for name in list_dir_names(spark, root)):
         process_trip_table(spark, data_dir)
-    return study, study.last_published[0]
+    return TripStudy.of(spark, data_dir), published.read_published(spark, root)
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write processed trips partitioned by pickup year and month; rows per written partition."""
-    study = TripStudy.of(spark, data_dir)
-    path = published.staging_path(spark, fresh_dir(spark, "partitioned_trips"))
-    published.write_partitioned(study.processed, path)
-    return published.partition_counts(published.scan_partitioned(spark, path))
+    """Write processed trips by pickup year and month as the table's newest version; rows per written partition."""
+    root = table_dir(spark, "partitioned_trips", data_dir)
+    staging = published.staging_path(spark, root)
+    published.write_partitioned(TripStudy.of(spark, data_dir).processed, staging)
+    return published.partition_counts(published.scan_partitioned(spark, published.publish(spark, staging, root)))
 
 
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed trips written partitioned and read back with their partition columns."""
-    study = TripStudy.of(spark, data_dir)
-    path = published.staging_path(spark, fresh_dir(spark, "partitioned_trips"))
-    published.write_partitioned(study.processed, path)
-    return published.scan_partitioned(spark, path)
+    """The published trip table read back with its partition columns."""
+    return latest_published(spark, data_dir)[1]
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

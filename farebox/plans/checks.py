@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import percent_half_up
 from farebox.operators import quality, suites
 from farebox.operators.enrich import PROCESSED_NAMES
-from farebox.plans.batch import latest_published
+from farebox.plans.batch import GateFailed, latest_published
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.session import Tables
 from farebox.sources import processed as published
@@ -61,14 +61,23 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20-check quality gate over processed trips."""
+    """The 20-check quality gate over processed trips; a failed check fails the run."""
+    rows = gate_results(spark, data_dir).collect()
+    failed = [row["check"] for row in rows if not row["success"]]
+    if failed:
+        raise GateFailed(f"processed trips failed {len(failed)} of {len(rows)} checks: {', '.join(failed)}")
+    return spark.createDataFrame(rows, gate_results(spark, data_dir).schema)
+
+
+def gate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per check of the gate, passed or not."""
     study = TripStudy.of(spark, data_dir)
     return suites.processed_gate(study.processed, study.window, study.params)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed over total, failed check names, worst failed percent and the gate verdict."""
-    return quality.summarize(processed_gate(spark, data_dir))
+    return quality.summarize(gate_results(spark, data_dir))
 
 
 # -- raw-file diagnostics ----------------------------------------------------------

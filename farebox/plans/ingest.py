@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from farebox.sources import manifest, trips
 
 DEFAULT_MONTH_FILE = "yellow_tripdata_2024-03.parquet"
 
+log = logging.getLogger(__name__)
+
 
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month among the landed yellow trip files; it closes the study window."""
@@ -45,19 +49,12 @@ def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harmonized raw trips of the study window's files.
-
-    Row count and pickup range are reported as the observed metrics
-    ``raw_trip_load`` of whichever action consumes the result, so reporting
-    adds no pass over the data.
-    """
-    study = TripStudy.of(spark, data_dir)
-    return study.harmonized.observe(
-        "raw_trip_load",
-        F.count(F.lit(1)).alias("rows"),
-        F.min("tpep_pickup_datetime").alias("min_pickup"),
-        F.max("tpep_pickup_datetime").alias("max_pickup"),
-    )
+    """Harmonized raw trips of the study window's files; row count and pickup range are logged first."""
+    loaded = TripStudy.of(spark, data_dir).harmonized
+    pickup = F.col("tpep_pickup_datetime").cast("string")
+    rows, first, last = loaded.agg(F.count(F.lit(1)), F.min(pickup), F.max(pickup)).first()
+    log.info("loaded %s raw trips, picked up from %s to %s", rows, first, last)
+    return loaded
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

@@ -25,24 +25,13 @@ class TripStudy:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS) -> "TripStudy":
-        """The study of ``data_dir`` shared by the jobs of one application.
-
-        Reusing it lets jobs share resolved plans (window, dimensions, processed
-        trips) instead of rebuilding them; a new instance is made when any of the
-        landed tables changes.
-        """
-        tables = Tables(spark, data_dir)
-        names = ("trip_files", "zone_lookup", "zone_shapes", "crz_boundary", "weather_responses") + Tables.TRIP_TABLES
-        zone = spark.conf.get("spark.sql.session.timeZone")
-        key = ("study", data_dir, repr(params), zone, file_versions(spark, [tables.path(n) for n in names]))
-        return session_cached(spark, key, lambda: cls(spark, data_dir, params))
+        """The study of ``data_dir`` as its files are now; only small dimensions are remembered between calls."""
+        return cls(spark, data_dir, params)
 
     def __init__(self, spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS):
         self.spark = spark
         self.params = params
         self.tables = Tables(spark, data_dir)
-        # (table, report) of the latest batch run over these inputs in this application
-        self.last_published = None
 
     # -- landing listing -------------------------------------------------
 
@@ -127,6 +116,11 @@ class TripStudy:
 
     # -- processed trips -------------------------------------------------
 
+    @cached_property
+    def featured(self) -> DataFrame:
+        """Processed trips without the zone flag, and so without the polygon overlay."""
+        return enrich.add_trip_features(self.clean, self.lookup, self.params)
+
     @cached_property
     def processed(self) -> DataFrame:
         return enrich.enrich_trips(self.clean, self.lookup, self.flags, self.params)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -16,8 +18,6 @@ class Tables:
     ``/data/landing/trips_2024.parquet``. Nothing is read until asked for.
     """
 
-    TRIP_TABLES = ("trips_2023", "trips_2024", "trips_2025")
-
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
@@ -26,14 +26,13 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table as stored; its schema is inferred once per application and file version."""
-        path = self.path(name)
-        key = ("schema", file_versions(self.spark, [path]))
-        schema = session_cached(self.spark, key, lambda: self.spark.read.parquet(path).schema)
-        return self.spark.read.schema(schema).parquet(path)
+        """The table as its files are now."""
+        return self.spark.read.parquet(self.path(name))
 
     def trip_tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in self.TRIP_TABLES}
+        """Every table named ``trips_<era>`` in the folder, by name."""
+        found = (re.fullmatch(r"(trips_\w+)\.parquet", name) for name in list_dir_names(self.spark, self.data_dir))
+        return {match[1]: self.read(match[1]) for match in found if match}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,6 +65,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/farebox/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def table_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The one folder under the shared folder for a table made from ``data_dir``, the same in every run."""
+    return f"{shared_dir(spark)}/farebox/{purpose}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,16 +112,18 @@ _SESSION_CACHE: dict[tuple, object] = {}
 
 
 def file_versions(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, modification time, length) of each path, so a cache entry follows its inputs."""
+    """(path, modification time, length) of every file below the paths, so a cache entry follows its inputs."""
     versions = []
     for path in sorted(set(paths)):
         fs, jpath = _hadoop_fs(spark, path)
         if fs.exists(jpath):
-            status = fs.getFileStatus(jpath)
-            versions.append((path, status.getModificationTime(), status.getLen()))
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                status = files.next()
+                versions.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
         else:
             versions.append((path, None, None))
-    return tuple(versions)
+    return tuple(sorted(versions, key=str))
 
 
 def session_cached(spark: SparkSession, key: tuple, build):
@@ -132,6 +138,7 @@ __all__ = [
     "Tables",
     "shared_dir",
     "fresh_dir",
+    "table_dir",
     "path_exists",
     "list_dir_names",
     "rename_path",

@@ -2,7 +2,7 @@
 
 Each schema era lands in its own folder. Every folder is a Structured
 Streaming file source read with that era's schema, harmonized, and the eras are
-unioned into one stream. Files outside the study window are ignored, the five
+unioned into one stream. Files before the study are ignored, the five
 cleaning rules and the enrichment run per micro-batch (the zone lookup and
 flags are static, broadcast dimensions), and a partitioned Parquet file sink
 writes the processed trips.
@@ -17,10 +17,13 @@ pickup columns, not by file.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.columns import ntz
 from farebox.operators import cleaning, enrich
 from farebox.operators.enrich import PARTITION_COLUMNS, PROCESSED_COLUMNS
 from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
@@ -39,9 +42,17 @@ def era_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1)
 
 def processed_stream(eras: list[DataFrame], window: StudyWindow, lookup: DataFrame, flags: DataFrame,
                      params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Harmonized, window-filtered, cleaned and enriched trips of the unioned era streams."""
-    harmonized = trips.load_raw_trips(eras, window)
-    clean = cleaning.clean_trips(harmonized, window, params)
+    """Harmonized, cleaned and enriched trips of the unioned era streams.
+
+    A file is read once, so nothing may depend on how far the study window
+    reaches today: every monthly file from its start on counts, by its own name,
+    and the window's end is applied when the output is read.
+    """
+    part = lambda group: F.regexp_extract("source_file", params.trip_file_regex, group)
+    in_study = F.concat(part(1), part(2)) >= window.start.strftime("%Y%m")
+    harmonized = trips.union_months([era.filter(in_study) for era in eras])
+    open_end = StudyWindow(window.start, dt.date(9998, 12, 1), ())
+    clean = cleaning.clean_trips(harmonized, open_end, params)
     return enrich.enrich_trips(clean, lookup, flags, params)
 
 
@@ -73,7 +84,8 @@ def run_trip_stream(spark: SparkSession, landing: list[str], window: StudyWindow
         raise RuntimeError(f"trip stream failed: {error}")
 
 
-def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
-    """The committed rows of the file sink, with their partition columns."""
+def read_stream_output(spark: SparkSession, output: str, window: StudyWindow) -> DataFrame:
+    """The committed rows of the file sink up to the end of the study window, with their partition columns."""
     df = spark.read.option("basePath", output).parquet(output)
+    df = df.filter(F.col("tpep_pickup_datetime") < ntz(window.end_exclusive))
     return df.select([F.col(n).cast(t).alias(n) for n, t in PROCESSED_COLUMNS])
