@@ -30,7 +30,7 @@ TOKEN_LIMIT = 2048
 #: Words between ASCII white space; a comma or full stop after a last letter counts by itself.
 WORDS = re.compile(r"[^\W\d_]+(?=[.,]?(?:[ \t-\r]|\Z))|[^ \t-\r]+")
 #: Distinct words whose counts a worker remembers.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 #: Unseen words are encoded together, which is several times faster than one by one.
 WORDS_A_LINE = 500
 
@@ -61,7 +61,8 @@ def text_counter(path: str, by_word: bool) -> Callable[[], Callable[[list[str]],
             """Tokens of each word, encoded as lines of many words: a token belongs to the word in which it starts."""
             found: list[int] = []
             lines = [words[at : at + WORDS_A_LINE] for at in range(0, len(words), WORDS_A_LINE)]
-            for line, encoded in zip(lines, tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+            for line in lines:
+                encoded = tokenizer.encode(" ".join(line), add_special_tokens=False)
                 ends = np.cumsum([len(word) + 1 for word in line])
                 at = np.searchsorted(ends, [start for start, _ in encoded.offsets], "right")
                 found += np.bincount(at, minlength=len(line)).tolist()
