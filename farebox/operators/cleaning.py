@@ -90,6 +90,32 @@ def violation_report(df: DataFrame, window: StudyWindow, params: StudyParams = D
     return report_from_counts(counts)
 
 
+def trip_file_report(df: DataFrame, files: DataFrame, window: StudyWindow, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """What cleaning does with the rows of each landed file: one row per file, also where it has no trips.
+
+    ``files`` has ``file_name`` and ``file_month``. ``off_month`` counts kept
+    trips that were picked up in another month than the file's.
+    """
+    rules = cleaning_rules(window, params)
+    broken = any_rule(rules)
+    pickup = F.col("tpep_pickup_datetime")
+    month = F.substring("source_file", len(params.trip_file_prefix) + 1, 7)
+    figures = {
+        "rows_read": F.lit(True), "rows_kept": ~broken, "rows_rejected": broken, "rows_undecided": broken.isNull(),
+        **rules, "off_month": ~broken & (pickup.cast("date").cast("string").substr(1, 7) != month),
+    }
+    counts = df.groupBy(F.col("source_file").alias("file_name")).agg(
+        *(F.count_if(F.coalesce(met, F.lit(False))).alias(name) for name, met in figures.items()),
+        F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup"),
+    )
+    known = files.select("file_name", "file_month").distinct().join(counts, "file_name", "left").fillna(0, list(figures))
+    by_rule = F.create_map(*(part for rule in rules for part in (F.lit(rule), F.col(rule))))
+    return known.select(
+        "file_name", "file_month", "rows_read", "rows_kept", "rows_rejected", "rows_undecided", by_rule.alias("broken"),
+        "off_month", "first_pickup", "last_pickup",
+    ).orderBy("file_month", "file_name")
+
+
 MEASURES: tuple[str, ...] = RULE_NAMES + ("input", "dropped", "undecided", "kept")
 
 

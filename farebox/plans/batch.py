@@ -17,6 +17,7 @@ from farebox.plans.weather import (
     study_weather,
 )
 from farebox.session import list_dir_names, table_dir
+from farebox.sources import manifest
 from farebox.sources import processed as published
 from farebox.sources.trips import HARMONIZED_NAMES
 
@@ -58,6 +59,13 @@ def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.violation_report(study.harmonized, study.window, study.params)
 
 
+def trip_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the batch job does with the rows of each monthly trip file: read, kept, rejected by rule or undecided."""
+    study = TripStudy.of(spark, data_dir)
+    files = manifest.files_in_window(study.listing, study.window, study.params)
+    return cleaning.trip_file_report(study.harmonized, files, study.window, study.params)
+
+
 def _rule_listing(rule: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         study = TripStudy.of(spark, data_dir)
@@ -205,7 +213,12 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
 
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job and return the published table, which replaces the version before for its readers."""
-    return run_batch(TripStudy.of(spark, data_dir), table_dir(spark, "processed_trips", data_dir))[0]
+    table = run_batch(TripStudy.of(spark, data_dir), table_dir(spark, "processed_trips", data_dir))[0]
+    if log.isEnabledFor(logging.INFO):
+        for file in trip_file_report(spark, data_dir).collect():  # one row for each month
+            log.info("%s: %s read, %s kept, %s rejected, %s undecided; broken rules %s",
+                     file["file_name"], file["rows_read"], file["rows_kept"], file["rows_rejected"], file["rows_undecided"], file["broken"])
+    return table
 
 
 def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:

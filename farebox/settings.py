@@ -52,6 +52,7 @@ class StudyParams:
 
     study_start: dt.date = dt.date(2023, 1, 1)
     toll_start: dt.datetime = dt.datetime(2025, 1, 5, 0, 0, 0)
+    placebo_start: dt.date = dt.date(2024, 1, 5)
     baseline_before_year: int = 2025
     local_time_zone: str = "America/New_York"
     valid_zone_min: int = 1
