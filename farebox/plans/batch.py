@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ntz
 from farebox.operators import cleaning, demand, enrich, suites
+from farebox.operators.enrich import PARTITION_COLUMNS
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.plans.weather import (
     INGEST_WEATHER_SELECT_SQL,
@@ -16,7 +19,7 @@ from farebox.plans.weather import (
     WEATHER_RESPONSES_SQL,
     study_weather,
 )
-from farebox.session import list_dir_names, table_dir
+from farebox.session import table_dir
 from farebox.sources import manifest
 from farebox.sources import processed as published
 from farebox.sources.trips import HARMONIZED_NAMES
@@ -162,6 +165,15 @@ class BatchReport:
     missing_crz_flag: int = 0
 
 
+def pass_gate(study: TripStudy, table: DataFrame) -> list[dict]:
+    """The results of the quality gate, if all its checks pass."""
+    gate = [row.asDict() for row in suites.processed_gate(table, study.window, study.params).collect()]
+    failed = [g["check"] for g in gate if not g["success"]]
+    if failed:
+        raise GateFailed(f"processed trips failed {len(failed)} of {len(gate)} checks: {', '.join(failed)}")
+    return gate
+
+
 def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport]:
     """Load, clean, enrich, write, gate and publish; returns the published table as read back.
 
@@ -169,8 +181,8 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
     the cleaning, the enrichment and the partitioned write: the raw rows are
     grouped by pickup month first, and everything after that shuffle runs in
     the writing stage. The gate then
-    scans the staged output once; only if all 20 checks pass is the staging
-    folder renamed into the newest version. A failed gate publishes nothing.
+    scans the written output once; only if all 20 checks pass do readers get to
+    see it. A failed gate publishes nothing.
     """
     spark = study.spark
     pickup = F.col("tpep_pickup_datetime")
@@ -188,17 +200,15 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
     published.write_partitioned(processed, staging, spread=False)
     violations = dict(observation.get)
 
-    staged = spark.read.parquet(staging)
-    gate = [row.asDict() for row in suites.processed_gate(staged, study.window, study.params).collect()]
-    failed = [g["check"] for g in gate if not g["success"]]
-    if failed:
+    try:
+        gate = pass_gate(study, spark.read.parquet(staging))
+    except GateFailed:
         published.discard(spark, staging)
-        raise GateFailed(f"processed trips failed {len(failed)} of {len(gate)} checks: {', '.join(failed)}")
-
-    version = published.publish(spark, staging, table_root)
+        raise
+    published.publish(spark, table_root, published.month_folders(spark, staging))
     by_check = {g["check"]: g for g in gate}
     report = BatchReport(
-        version_path=version,
+        version_path=staging,
         violations=violations,
         gate=gate,
         rows=int(by_check["between:PULocationID"]["element_count"]),
@@ -207,8 +217,8 @@ def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport
     )
     log.info("cleaning report: %s", violations)
     log.info("published %s rows to %s; unmatched borough %s, unmatched flag %s",
-             report.rows, version, report.missing_borough, report.missing_crz_flag)
-    return published.scan_partitioned(spark, version), report
+             report.rows, staging, report.missing_borough, report.missing_crz_flag)
+    return published.scan_partitioned(spark, staging), report
 
 
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +231,48 @@ def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def update_published_trips(study: TripStudy, table_root: str) -> DataFrame:
+    """Bring a published table up to date with the landed files, writing only the months that changed.
+
+    A month has changed if its number of clean trips is not the number stored;
+    the stored files of the others stay in use. The gate checks the whole new
+    table before readers see it. Returns ``rows_before``, ``rows_after`` and
+    ``changed`` for each month of the new table.
+    """
+    spark = study.spark
+    folders = published.published_folders(spark, table_root)
+    before = published.partition_counts(published.read_folders(spark, table_root, folders)).withColumnRenamed("rows", "rows_before")
+    pickup = F.col("tpep_pickup_datetime")
+    landed = published.partition_counts(study.clean.select(F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month")))
+    months = landed.join(before, list(PARTITION_COLUMNS), "left").collect()  # one row for each month
+    changed = [dt.date(m["pickup_year"], m["pickup_month"], 1) for m in months if m["rows"] != m["rows_before"]]
+    same = {f"pickup_year={m['pickup_year']}/pickup_month={m['pickup_month']}" for m in months if m["rows"] == m["rows_before"]}
+    kept = [folder for folder in folders if folder.split("/", 1)[1] in same]
+    if changed or len(kept) < len(folders):
+        staging = published.staging_path(spark, table_root)
+        picked = F.lit(False)
+        for month in changed:
+            picked |= (pickup >= ntz(month)) & (pickup < ntz((month + dt.timedelta(days=31)).replace(day=1)))
+        trips = enrich.enrich_trips(study.clean.filter(picked), study.lookup, study.flags, study.params)
+        published.write_partitioned(trips, staging)
+        new = kept + published.month_folders(spark, staging)
+        try:
+            pass_gate(study, published.read_folders(spark, table_root, new))
+        except GateFailed:
+            published.discard(spark, staging)
+            raise
+        published.publish(spark, table_root, new)
+        log.info("rewrote %s of %s months", len(changed), len(months))
+    after = published.partition_counts(published.read_published(spark, table_root)).withColumnRenamed("rows", "rows_after")
+    stored = F.coalesce("rows_before", F.lit(0)).cast("long")
+    return after.join(before, list(PARTITION_COLUMNS), "left").select(
+        *PARTITION_COLUMNS, stored.alias("rows_before"), "rows_after", (stored != F.col("rows_after")).alias("changed"))
+
+
 def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
     """The table that readers see, from whichever application published it; the first caller publishes one."""
     root = table_dir(spark, "processed_trips", data_dir)
-    if not any(name.startswith(published.VERSION_PREFIX) for name in list_dir_names(spark, root)):
+    if not published.published_folders(spark, root):
         process_trip_table(spark, data_dir)
     return TripStudy.of(spark, data_dir), published.read_published(spark, root)
 
@@ -234,7 +282,8 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     root = table_dir(spark, "partitioned_trips", data_dir)
     staging = published.staging_path(spark, root)
     published.write_partitioned(TripStudy.of(spark, data_dir).processed, staging)
-    return published.partition_counts(published.scan_partitioned(spark, published.publish(spark, staging, root)))
+    published.publish(spark, root, published.month_folders(spark, staging))
+    return published.partition_counts(published.read_published(spark, root))
 
 
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

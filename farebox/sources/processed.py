@@ -1,16 +1,18 @@
 """Publishing and reading the processed trip table.
 
-A published table is a root folder holding immutable versions, each a Parquet
-dataset partitioned by ``pickup_year`` and ``pickup_month``::
+A table is a root folder. Every run writes its rows into a folder of its own,
+partitioned by ``pickup_year`` and ``pickup_month``, and checks them. It then
+publishes them with a small text file that lists the month folders of which the
+table consists from now on::
 
     <root>/v=<utc stamp>-<id>/pickup_year=2024/pickup_month=3/part-*.parquet
+    <root>/_tables/<utc stamp>-<id>/part-*.txt, _SUCCESS
 
-A run writes its rows into a staging folder of its own, checks them, and
-publishes by renaming the staging folder to the next version name -- one
-atomic rename -- so readers see the previous complete version or the new one,
-never a mix. Readers take the newest version. Earlier versions are left in
-place for the operator's retention policy; the library deletes only staging
-folders it created itself in the same run.
+Readers follow the newest list that is complete, so they see the previous table
+or the new one, never a mix. No folder is renamed, which object stores cannot do
+at once, and a list may go on using the months of earlier runs. Earlier folders
+are left in place for the operator's retention policy; the library deletes only
+folders that it created itself in the same run and did not publish.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.enrich import PARTITION_COLUMNS, PROCESSED_COLUMNS
-from farebox.session import _hadoop_fs, list_dir_names, make_dirs, rename_path
+from farebox.session import _hadoop_fs, list_dir_names, make_dirs, path_exists
 
 VERSION_PREFIX = "v="
-STAGING_PREFIX = "_staging-"
+LISTS = "_tables"
 
 
 def _stamp() -> str:
@@ -33,8 +35,9 @@ def _stamp() -> str:
 
 
 def staging_path(spark: SparkSession, root: str) -> str:
+    """A new folder for the rows of one run, which no reader follows until it is published."""
     make_dirs(spark, root)
-    return f"{root.rstrip('/')}/{STAGING_PREFIX}{_stamp()}"
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
 
 
 def spread_by_month(df: DataFrame, salt_buckets: int = 64) -> DataFrame:
@@ -66,26 +69,43 @@ def write_partitioned(df: DataFrame, path: str, spread: bool = True) -> None:
     )
 
 
-def publish(spark: SparkSession, staging: str, root: str) -> str:
-    """Make a checked staging folder the newest version of the table; returns its path."""
-    target = f"{root.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
-    rename_path(spark, staging, target)
-    return target
+def month_folders(spark: SparkSession, staging: str) -> list[str]:
+    """The month folders that a run has written, relative to the table's root."""
+    years = [year for year in list_dir_names(spark, staging) if year.startswith("pickup_year=")]
+    version = staging.rsplit("/", 1)[-1]
+    return [f"{version}/{year}/{month}" for year in years for month in list_dir_names(spark, f"{staging}/{year}")]
+
+
+def publish(spark: SparkSession, root: str, folders: list[str]) -> None:
+    """Let the table consist of the given month folders from now on."""
+    lines = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    lines.coalesce(1).write.text(f"{root.rstrip('/')}/{LISTS}/{_stamp()}")
 
 
 def discard(spark: SparkSession, staging: str) -> None:
-    """Remove a staging folder this run created and did not publish."""
+    """Remove a folder that this run created and did not publish."""
+    root, version = staging.rsplit("/", 1)
+    if not version.startswith(VERSION_PREFIX) or any(f.startswith(f"{version}/") for f in published_folders(spark, root)):
+        raise ValueError("only unpublished folders are ever removed")
     fs, jpath = _hadoop_fs(spark, staging)
-    if STAGING_PREFIX not in staging.rsplit("/", 1)[-1]:
-        raise ValueError("only staging folders are ever removed")
     fs.delete(jpath, True)
 
 
+def published_folders(spark: SparkSession, root: str) -> list[str]:
+    """The month folders of the current table, relative to its root; none before the first publication."""
+    root = root.rstrip("/")
+    for name in reversed(list_dir_names(spark, f"{root}/{LISTS}")):
+        if path_exists(spark, f"{root}/{LISTS}/{name}/_SUCCESS"):
+            return sorted(row[0] for row in spark.read.text(f"{root}/{LISTS}/{name}").collect())  # one for each month
+    return []
+
+
 def latest_version(spark: SparkSession, root: str) -> str:
-    versions = [n for n in list_dir_names(spark, root) if n.startswith(VERSION_PREFIX)]
-    if not versions:
-        raise FileNotFoundError(f"no published version under {root}")
-    return f"{root.rstrip('/')}/{max(versions)}"
+    """The newest run's folder that the current table uses."""
+    folders = published_folders(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"no published table under {root}")
+    return f"{root.rstrip('/')}/{max(folders).split('/')[0]}"
 
 
 def scan_partitioned(spark: SparkSession, path: str, months: list[tuple[int, int]] | None = None) -> DataFrame:
@@ -103,9 +123,21 @@ def scan_partitioned(spark: SparkSession, path: str, months: list[tuple[int, int
     return df.select([F.col(n).cast(t).alias(n) for n, t in PROCESSED_COLUMNS])
 
 
+def read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The rows of some month folders of a table."""
+    root = root.rstrip("/")
+    if not folders:
+        return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in PROCESSED_COLUMNS))
+    df = spark.read.option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
+    return df.select([F.col(n).cast(t).alias(n) for n, t in PROCESSED_COLUMNS])
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published version of a table root."""
-    return scan_partitioned(spark, latest_version(spark, root))
+    """The current table."""
+    folders = published_folders(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"no published table under {root}")
+    return read_folders(spark, root, folders)
 
 
 def partition_counts(df: DataFrame) -> DataFrame:
