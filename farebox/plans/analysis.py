@@ -244,6 +244,15 @@ FROM processed WHERE pickup_zone_name IN ('JFK Airport', 'LaGuardia Airport', 'N
 GROUP BY pickup_year, pickup_month, pickup_zone_name ORDER BY pickup_year, pickup_month, pickup_zone_name
 """
 
+AIRPORT_PIVOT_SQL = STUDY_TRIPS_SQL + """
+SELECT printf('%04d-%02d', pickup_year, pickup_month) AS year_month,
+       CAST(sum(CASE WHEN pickup_zone_name = 'JFK Airport' THEN 1 END) AS BIGINT) AS "JFK Airport",
+       CAST(sum(CASE WHEN pickup_zone_name = 'LaGuardia Airport' THEN 1 END) AS BIGINT) AS "LaGuardia Airport",
+       CAST(sum(CASE WHEN pickup_zone_name = 'Newark Airport' THEN 1 END) AS BIGINT) AS "Newark Airport"
+FROM processed WHERE pickup_zone_name IN ('JFK Airport', 'LaGuardia Airport', 'Newark Airport')
+GROUP BY year_month ORDER BY year_month
+"""
+
 OUTER_BOROUGH_MONTHLY_SQL = STUDY_TRIPS_SQL + """
 SELECT pickup_year, pickup_month, count(*) AS trips, printf('%04d-%02d', pickup_year, pickup_month) AS year_month,
        pickup_borough

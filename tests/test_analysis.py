@@ -100,6 +100,7 @@ def test_money_sums_exactly_in_cents(spark):
     (analysis.avg_distance_by_borough, analysis.AVG_DISTANCE_BY_BOROUGH_SQL),
     (analysis.monthly_trips, analysis.MONTHLY_TRIPS_SQL),
     (analysis.airport_monthly, analysis.AIRPORT_MONTHLY_SQL),
+    (analysis.airport_pivot, analysis.AIRPORT_PIVOT_SQL),
     (analysis.outer_borough_monthly, analysis.OUTER_BOROUGH_MONTHLY_SQL),
     (analysis.outer_borough_pivot, analysis.OUTER_BOROUGH_PIVOT_SQL),
     (analysis.top_zones_by_trips, analysis.TOP_ZONES_BY_TRIPS_SQL),
@@ -113,3 +114,18 @@ def test_money_sums_exactly_in_cents(spark):
 def test_matches_reference_sql(spark, small_dir, job, sql):
     ok, message = compare(job(spark, small_dir), sql, small_dir)
     assert ok, message
+
+
+def test_toll_study_holds_every_result_of_its_parts(spark, tiny_dir):
+    flag, toll = {True: "crz", False: "non_crz"}, {True: "post_toll", False: "pre_toll"}
+    parts = {
+        "crz_index": (analysis.crz_baseline_index, lambda r: (flag[r["pickup_is_crz_zone"]], r["year_month"]), ["trips", "revenue", "trips_index", "revenue_index"]),
+        "boundary_index": (analysis.boundary_index, lambda r: ("boundary", r["year_month"]), ["trips", "index"]),
+        "outer_borough_trips": (analysis.outer_borough_monthly, lambda r: (r["pickup_borough"], r["year_month"]), ["trips"]),
+        "crz_trip_mix": (analysis.crz_trip_mix, lambda r: ("crz_related", toll[r["post_congestion_pricing"]]), ["avg_distance_mi", "avg_duration_min", "trips"]),
+        "weather_correlation": (analysis.weather_correlation, lambda r: (flag[r["pickup_is_crz_zone"]], "all"), ["corr_precipitation", "corr_temperature", "corr_snowfall"]),
+    }
+    expected = {(section, *key(r), m): r[m] for section, (job, key, metrics) in parts.items() for r in job(spark, tiny_dir).collect() for m in metrics}
+    rows = analysis.congestion_toll_study(spark, tiny_dir).collect()
+    found = {(r["section"], r["series"], r["period"], r["metric"]): r["value"] for r in rows}
+    assert len(rows) == len(found) and found == pytest.approx(expected)
