@@ -16,6 +16,10 @@ needless: most positions can be excluded by short samples.
 3. *Intervals.* A rolling hash of the first ``length`` bytes tells whether
    neighbours share them, which is a repeated interval.
 
+A task orders all strings of a sample in memory. Where a sample occurs too often
+for that, its strings are counted by their hashes instead, which takes more
+rows, but no task has to hold them together.
+
 Null text counts as empty. Every row is a text of its own, also where ids repeat
 or are null, so repeated rows lose their repeated passages.
 """
@@ -34,7 +38,7 @@ from farebox.session import shared_dir
 
 LENGTH = 400
 GRAM = 32
-#: Strings whose order is refined together; more only where one sample has more.
+#: Strings whose order is refined together. Samples that occur more often are counted instead.
 TOGETHER = 16_384
 #: Stands for bytes outside a string; it does not occur in UTF-8.
 OUTSIDE = 0xFF
@@ -53,6 +57,18 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from every position."""
+    hashes, size = gram_hashes(data), GRAM
+    with np.errstate(over="ignore"):
+        while size < length:
+            step = min(size, length - size)
+            hashes = hashes[:-step] * FACTOR + hashes[step:]
+            hashes ^= hashes >> np.uint64(31)
+            size += step
+    return hashes
+
+
 def sliding(values: np.ndarray, width: int, least: np.ufunc, filler: int) -> np.ndarray:
     """Minimum or maximum of every ``width`` values in a row."""
     blocks = np.append(values, np.full(-len(values) % width, filler, values.dtype)).reshape(-1, width)
@@ -115,8 +131,8 @@ def repeated_starts(strings: list[bytes], heads: np.ndarray, length: int) -> np.
     return found
 
 
-def sampled_strings(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of overlapping strings that share a repeated sample: ``gram``, ``head``, ``last``, ``bytes`` and where they were ``seen``."""
+def text_samples(docs: DataFrame, length: int) -> DataFrame:
+    """``row``, the samples' positions ``at`` and hashes ``gram``, and the distinct hashes ``own`` with their ``times``."""
 
     def sample():
         def work(texts: list[str]) -> list[pa.Array]:
@@ -130,37 +146,51 @@ def sampled_strings(docs: DataFrame, length: int) -> DataFrame:
 
         return work
 
-    added = "at array<int>, gram array<bigint>, own array<bigint>, times array<bigint>"
-    sampled = map_texts(docs, added, sample).filter("size(at) > 0").checkpoint()
-    # One row for each text and sample, so that a text that repeats itself does not make its sample a hot key.
-    each = sampled.select("row", F.inline(F.arrays_zip(F.col("own").alias("gram"), "times")))
-    common = each.groupBy("gram").agg(F.sum("times").alias("n")).filter("n > 1").select("gram")
-    known = each.join(common, "gram").groupBy("row").agg(F.collect_list("gram").alias("again"))
+    return map_texts(docs, "at array<int>, gram array<bigint>, own array<bigint>, times array<bigint>", sample).filter("size(at) > 0")
+
+
+def sampled_strings(docs: DataFrame, sampled: DataFrame, common: DataFrame, length: int) -> DataFrame:
+    """Runs of overlapping strings with a sample in ``common``: ``gram``, ``head``, ``last``, ``bytes``, where they were ``seen``, and ``many``.
+
+    Places of equal runs that leave no gap between them are one, from ``at`` to
+    ``until``. ``common`` says by ``many`` which samples are too frequent to be ordered.
+    """
+    often = F.collect_list(F.when(F.col("many"), F.col("gram"))).alias("often")
+    known = each_sample(sampled).join(common, "gram").groupBy("row").agg(F.collect_list("gram").alias("again"), often)
     marked = sampled.join(known, "row").withColumnRenamed("row", "at_row").hint("shuffle_hash")
-    texts = docs.join(marked, docs["row"] == marked["at_row"]).select("row", "text", "at", "again", "gram")
+    texts = docs.join(marked, docs["row"] == marked["at_row"]).select("row", "text", "at", "again", "often", "gram")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             met: dict[tuple, list] = {}
             for i in range(batch.num_rows):
-                data = batch.column("text")[i].as_py().encode()
-                at, again, gram = (batch.column(c)[i].values.to_numpy() for c in ("at", "again", "gram"))
+                row, data = batch.column("row")[i].as_py(), batch.column("text")[i].as_py().encode()
+                at, again, often, gram = (batch.column(c)[i].values.to_numpy() for c in ("at", "again", "often", "gram"))
+                many = np.isin(gram, often)
                 low, high = first_starts(at, gram.view("u8"), length)
                 low, high = np.maximum(low, 0), np.minimum(high, len(data) - length)
                 for j in np.flatnonzero((low <= high) & np.isin(gram, again)):
-                    key = int(gram[j]), int(at[j] - low[j]), int(at[j] - high[j]), data[low[j] : high[j] + length]
-                    met.setdefault(key, []).append({"row": batch.column("row")[i].as_py(), "at": int(at[j])})
-            columns = [list(x) for x in zip(*met)] or [[], [], [], []]
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            seen = pa.array(list(met.values()), pa.list_(pa.struct({"row": pa.int64(), "at": pa.int32()})))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), seen], names=["gram", "head", "last", "bytes", "seen"])
+                    key = int(gram[j]), int(at[j] - low[j]), int(at[j] - high[j]), data[low[j] : high[j] + length], bool(many[j])
+                    places = met.setdefault(key, [])
+                    if places and places[-1]["row"] == row and at[j] - places[-1]["until"] <= length:
+                        places[-1]["until"] = int(at[j])
+                    else:
+                        places.append({"row": row, "at": int(at[j]), "until": int(at[j])})
+            columns = [list(x) for x in zip(*met)] or [[], [], [], [], []]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
+            seen = pa.array(list(met.values()), pa.list_(pa.struct({"row": pa.int64(), "at": pa.int32(), "until": pa.int32()})))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), seen], names=["gram", "head", "last", "bytes", "many", "seen"])
 
-    return texts.mapInArrow(cut, "gram bigint, head int, last int, bytes binary, seen array<struct<row:bigint,at:int>>")
+    return texts.mapInArrow(cut, "gram bigint, head int, last int, bytes binary, many boolean, seen array<struct<row:bigint,at:int,until:int>>")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row`` and ``spans`` (unsorted, overlapping) of repeated bytes in ``docs`` (``row``, a unique number, and ``text``)."""
-    shared_dir(docs.sparkSession)
+def each_sample(sampled: DataFrame) -> DataFrame:
+    """One row for each text and sample, so that a text that repeats itself does not make its sample a hot key."""
+    return sampled.select("row", F.inline(F.arrays_zip(F.col("own").alias("gram"), "times")))
+
+
+def ordered_spans(strings: DataFrame, length: int) -> DataFrame:
+    """``row``, ``start`` and ``end`` of repeated bytes, by ordering the strings of each sample in memory."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(table: pa.Table) -> pa.RecordBatch:
@@ -170,12 +200,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows, starts, ends = [], [], []
             for i in range(len(heads)):
                 back = np.arange(lasts[i], heads[i] + 1)
-                hit = back if len(seen[i]) > 1 else back[found[lasts[i] : heads[i] + 1, i]]
+                hit = back if len(seen[i]) > 1 or seen[i][0]["until"] > seen[i][0]["at"] else back[found[lasts[i] : heads[i] + 1, i]]
                 for run in np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1) if len(hit) else []:
                     for x in seen[i]:
                         rows.append(x["row"])
                         starts.append(x["at"] - int(run[-1]))
-                        ends.append(x["at"] - int(run[0]) + length)
+                        ends.append(x["until"] - int(run[0]) + length)
             return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["row", "start", "end"])
 
         held: list[pa.RecordBatch] = []
@@ -191,8 +221,47 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held and sum(b.num_rows for b in held):
             yield settle(pa.Table.from_batches(held))
 
-    sorted_strings = sampled_strings(docs, length).repartition("gram").sortWithinPartitions("gram")
-    spans = sorted_strings.mapInArrow(mark, "row bigint, start int, end int")
+    return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(mark, "row bigint, start int, end int")
+
+
+def counted_spans(strings: DataFrame, length: int) -> DataFrame:
+    """The same as ``ordered_spans``, by counting the strings of each sample, however many there are."""
+    strings = strings.withColumn("run", F.xxhash64("head", "last", "bytes"))
+    often = F.size("seen") > 1
+    times = F.sum(F.when(often | (F.col("seen")[0]["until"] > F.col("seen")[0]["at"]), 2).otherwise(1))
+    runs = strings.groupBy("gram", "run", "head", "last", "bytes").agg(times.alias("times"))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                hashes = [string_hashes(np.frombuffer(text, "u1"), length).view("i8") for text in batch.column("bytes").to_pylist()]
+                of = np.repeat(np.arange(batch.num_rows), [len(x) for x in hashes])
+                back = np.concatenate([head - np.arange(len(x)) for head, x in zip(batch.column("head").to_numpy(), hashes)])
+                own = [batch.column(c).take(pa.array(of)) for c in ("gram", "run", "times")]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(back, pa.int32()), pa.array(np.concatenate(hashes))], names=["gram", "run", "times", "back", "string"])
+
+    each = runs.mapInArrow(spread, "gram bigint, run bigint, times bigint, back int, string bigint")
+    key = ["gram", "back", "string"]
+    repeated = each.groupBy(*key).agg(F.sum("times").alias("n")).filter("n > 1").select(*key)
+    hits = each.select("run", *key).join(repeated, key).groupBy("gram", "run").agg(F.array_sort(F.collect_list("back")).alias("hits"))
+    # Neighbouring strings that are all repeated make one span, from one without a predecessor to one without a successor.
+    firsts = F.array_except("hits", F.transform("hits", lambda x: x + 1))
+    lasts = F.array_except("hits", F.transform("hits", lambda x: x - 1))
+    found = hits.select("gram", "run", F.arrays_zip(firsts.alias("low"), lasts.alias("high")).alias("parts"))
+    places = strings.select("gram", "run", "seen").join(found, ["gram", "run"]).select("parts", F.inline("seen"))
+    return places.select("row", "at", "until", F.inline("parts")).select("row", F.expr("at - high").alias("start"), F.expr(f"until - low + {length}").alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
+    """``row`` and ``spans`` (unsorted, overlapping) of repeated bytes in ``docs`` (``row``, a unique number, and ``text``)."""
+    shared_dir(docs.sparkSession)
+    sampled = text_samples(docs, length).checkpoint()
+    common = each_sample(sampled).groupBy("gram").agg(F.sum("times").alias("n")).filter("n > 1").select("gram", (F.col("n") > together).alias("many")).checkpoint()
+    strings = sampled_strings(docs, sampled, common, length)
+    spans = ordered_spans(strings.filter("not many"), length)
+    if not common.filter("many").isEmpty():
+        spans = spans.unionByName(counted_spans(strings.filter("many"), length))
     return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -204,10 +273,10 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(new[1:] - 1, len(reach) - 1)] if len(starts) else ends
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text(docs["text"]).alias("text"))
-    spans = repeated_spans(rows.select("row", "text"), length).withColumnRenamed("row", "in_row").hint("shuffle_hash")
+    spans = repeated_spans(rows.select("row", "text"), length, together).withColumnRenamed("row", "in_row").hint("shuffle_hash")
     met = rows.join(spans, rows["row"] == spans["in_row"], "left").select("doc_id", "text", F.col("spans.start").alias("start"), F.col("spans.end").alias("end"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,7 +118,27 @@ def test_repeated_passages(docs):
         for i, at in places if len(places) > 1 else []:
             gone[i].update(range(at, at + length))
     expected = sorted(bytes(b for at, b in enumerate((r.text or "").encode()) if at not in gone[i]) for i, r in enumerate(rows))
-    assert sorted(bytes(r.kept) for r in repeats.remove_repeats(docs).collect()) == expected
+    for together in (repeats.TOGETHER, 400, 1):  # all samples are ordered, only the long runs are counted, all are counted
+        assert sorted(bytes(r.kept) for r in repeats.remove_repeats(docs, together=together).collect()) == expected
+
+
+def test_samples_of_many_strings_are_not_ordered_in_memory(spark, monkeypatch, tmp_path):
+    """A passage between different words in 60 texts, 60 copies of one text, and a passage that only two texts share."""
+    words = lambda name, n: "".join(f"{name}{k} " for k in range(n))
+    rows = [(i, words(f"a{i}-", 60) + PASSAGE + words(f" b{i}-", 60), None, None) for i in range(60)]
+    rows += [(100 + i, words("copied", 90), None, None) for i in range(60)] + [(200 + i, f"{i} " + words("rare", 90), None, None) for i in range(2)]
+    order = repeats.repeated_starts
+
+    def watched(strings, heads, length):
+        (tmp_path / str(len(strings))).touch()
+        return order(strings, heads, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", watched)
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(spark.createDataFrame(rows, COLUMNS), together=20).collect()}
+    assert [kept[i] for i in range(60) if f"a{i}-58" not in kept[i] or "common" in kept[i] or f"{i}-1 " not in kept[i]] == []
+    assert not any(kept[100 + i] for i in range(60)) and [kept[200], kept[201]] == ["0", "1"]
+    sizes = [int(f.name) for f in tmp_path.iterdir()]
+    assert sizes and max(sizes) < 60
 
 
 def test_personal_data_by_format_and_context(spark):
