@@ -35,7 +35,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier without a known format: a word with an at sign or several digits.
-CANDIDATE = re.compile(r"(?<!\S)\S*(?:@|[0-9]\S?[0-9]\S?[0-9]\S?[0-9])\S*")
+SINGLE = r"(?<!\S)\S*(?:@|[0-9]\S?[0-9]\S?[0-9]\S?[0-9])\S*"
+#: The same, or groups of digits with single blanks, brackets, dots or hyphens between them.
+CANDIDATE = re.compile(r"(?<!\S)(?:[+(]*[0-9]++(?:[().-]++[0-9]++)*+\)?+ (?=\(?[0-9]))++\S+|" + SINGLE)
+SINGLE = re.compile(SINGLE)
+#: Digits of an identifier in groups; other rows of numbers are taken word by word.
+GROUPED_DIGITS = range(4, 20)
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -84,12 +89,17 @@ def identifiers(text: str) -> list[dict]:
     taken = sorted((start, end) for _, start, end in spans)
     found = [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
     i = 0
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        while i < len(taken) and taken[i][1] <= start:
+
+    def free(match: re.Match) -> bool:
+        nonlocal i
+        while i < len(taken) and taken[i][1] <= match.start():
             i += 1
-        if i == len(taken) or taken[i][0] >= end:
-            found.append({"kind": None, "start": start, "end": end})
+        return i == len(taken) or taken[i][0] >= match.end()
+
+    for match in CANDIDATE.finditer(text):
+        whole = " " not in match[0] or len(re.findall("[0-9]", match[0])) in GROUPED_DIGITS and free(match)
+        parts = [match] if whole else SINGLE.finditer(text, *match.span())
+        found += [{"kind": None, "start": part.start(), "end": part.end()} for part in parts if free(part)]
     return [x | {"context": context(text, x["start"]), "value": text[x["start"] : x["end"]][:64].lower()} for x in found]
 
 

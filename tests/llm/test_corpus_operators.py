@@ -150,6 +150,17 @@ def test_personal_data_by_format_and_context(spark):
     assert personal_data.emails("a@b.co_x@y.zz @q.r " + "a" * 10**5) == [(0, 6), (6, 13)]
 
 
+def test_personal_data_in_groups_of_digits(spark):
+    """Invented numbers without a prefix, after a context that is known from others."""
+    rows = [(i, f"please ring anna at +1 (743) 555-38{i:02d} today", None, None) for i in range(30)]
+    numbers = ["(743) 555-3824", "743 555 3824", "020 7946 0958", "743.555.3824"]
+    rows += [(100 + i, f"please ring anna at {number} today", None, None) for i, number in enumerate(numbers)]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert [[tuple(x) for x in found[100 + i]] for i in range(4)] == [[(3, 20, 20 + len(number))] for number in numbers]
+    values = lambda text: [x["value"] for x in personal_data.identifiers(text) if x["kind"] is None]
+    assert values("10.0.0.1 5555 and 1 2 or " + "1234 " * 6) == ["5555"] + ["1234"] * 6
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, (rng.normal(size=8) * (1 + i % 5)).tolist()) for i in range(300)] + [(7, None), (300, [None] * 8), (301, [float("nan")] * 8), (302, [0.0] * 8)]
