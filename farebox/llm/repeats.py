@@ -20,6 +20,10 @@ A task orders all strings of a sample in memory. Where a sample occurs too often
 for that, its strings are counted by their hashes instead, which takes more
 rows, but no task has to hold them together.
 
+Texts are known by a digest of their content, which is the same however often and
+in whatever order the input is read. Equal texts are therefore sampled and cut
+once; all of them go, as each of their strings starts elsewhere too.
+
 Null text counts as empty. Every row is a text of its own, also where ids repeat
 or are null, so repeated rows lose their repeated passages.
 """
@@ -30,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farebox.llm.batches import map_texts
 from farebox.llm.corpus import read_table, whole_text
@@ -132,21 +136,29 @@ def repeated_starts(strings: list[bytes], heads: np.ndarray, length: int) -> np.
 
 
 def text_samples(docs: DataFrame, length: int) -> DataFrame:
-    """``row``, the samples' positions ``at`` and hashes ``gram``, and the distinct hashes ``own`` with their ``times``."""
+    """Every text of ``length`` bytes or more, once: its ``row`` key, ``size`` and number of ``copies``, the samples'
+    positions ``at`` and hashes ``gram``, and the distinct hashes ``own`` with their ``times``."""
 
     def sample():
         def work(texts: list[str]) -> list[pa.Array]:
-            found = [samples(np.frombuffer(text.encode(), "u1"), length) for text in texts]
+            coded = [text.encode() for text in texts]
+            found = [samples(np.frombuffer(data, "u1"), length) for data in coded]
             distinct = [np.unique(grams.view("i8"), return_counts=True) for _, grams in found]
             longs = pa.list_(pa.int64())
             return [
                 pa.array([at.astype("i4") for at, _ in found], pa.list_(pa.int32())), pa.array([grams.view("i8") for _, grams in found], longs),
-                pa.array([grams for grams, _ in distinct], longs), pa.array([n for _, n in distinct], longs),
+                pa.array([grams for grams, _ in distinct], longs), pa.array([n for _, n in distinct], longs), pa.array([len(data) for data in coded], pa.int32()),
             ]
 
         return work
 
-    return map_texts(docs, "at array<int>, gram array<bigint>, own array<bigint>, times array<bigint>", sample).filter("size(at) > 0")
+    found = map_texts(docs, "at array<int>, gram array<bigint>, own array<bigint>, times array<bigint>, size int", sample).filter("size(at) > 0")
+    return one_of_each(found, F.count("*").alias("copies"))
+
+
+def one_of_each(rows: DataFrame, *more: Column) -> DataFrame:
+    """One row for each ``row`` key, whose other columns depend on it alone. Repeats go before the shuffle."""
+    return rows.groupBy("row").agg(*(F.first(c).alias(c) for c in rows.columns if c != "row"), *more)
 
 
 def sampled_strings(docs: DataFrame, sampled: DataFrame, common: DataFrame, length: int) -> DataFrame:
@@ -158,7 +170,7 @@ def sampled_strings(docs: DataFrame, sampled: DataFrame, common: DataFrame, leng
     often = F.collect_list(F.when(F.col("many"), F.col("gram"))).alias("often")
     known = each_sample(sampled).join(common, "gram").groupBy("row").agg(F.collect_list("gram").alias("again"), often)
     marked = sampled.join(known, "row").withColumnRenamed("row", "at_row").hint("shuffle_hash")
-    texts = docs.join(marked, docs["row"] == marked["at_row"]).select("row", "text", "at", "again", "often", "gram")
+    texts = one_of_each(docs).join(marked, F.col("row") == F.col("at_row")).select("row", "text", "at", "again", "often", "gram")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,10 +190,10 @@ def sampled_strings(docs: DataFrame, sampled: DataFrame, common: DataFrame, leng
                         places.append({"row": row, "at": int(at[j]), "until": int(at[j])})
             columns = [list(x) for x in zip(*met)] or [[], [], [], [], []]
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
-            seen = pa.array(list(met.values()), pa.list_(pa.struct({"row": pa.int64(), "at": pa.int32(), "until": pa.int32()})))
+            seen = pa.array(list(met.values()), pa.list_(pa.struct({"row": pa.binary(), "at": pa.int32(), "until": pa.int32()})))
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), seen], names=["gram", "head", "last", "bytes", "many", "seen"])
 
-    return texts.mapInArrow(cut, "gram bigint, head int, last int, bytes binary, many boolean, seen array<struct<row:bigint,at:int,until:int>>")
+    return texts.mapInArrow(cut, "gram bigint, head int, last int, bytes binary, many boolean, seen array<struct<row:binary,at:int,until:int>>")
 
 
 def each_sample(sampled: DataFrame) -> DataFrame:
@@ -206,7 +218,7 @@ def ordered_spans(strings: DataFrame, length: int) -> DataFrame:
                         rows.append(x["row"])
                         starts.append(x["at"] - int(run[-1]))
                         ends.append(x["until"] - int(run[0]) + length)
-            return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["row", "start", "end"])
+            return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["row", "start", "end"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -221,7 +233,7 @@ def ordered_spans(strings: DataFrame, length: int) -> DataFrame:
         if held and sum(b.num_rows for b in held):
             yield settle(pa.Table.from_batches(held))
 
-    return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(mark, "row bigint, start int, end int")
+    return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(mark, "row binary, start int, end int")
 
 
 def counted_spans(strings: DataFrame, length: int) -> DataFrame:
@@ -254,7 +266,7 @@ def counted_spans(strings: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
-    """``row`` and ``spans`` (unsorted, overlapping) of repeated bytes in ``docs`` (``row``, a unique number, and ``text``)."""
+    """``row`` and ``spans`` (unsorted, overlapping) of repeated bytes in ``docs`` (``row``, a binary key of the text, and ``text``)."""
     shared_dir(docs.sparkSession)
     sampled = text_samples(docs, length).checkpoint()
     common = each_sample(sampled).groupBy("gram").agg(F.sum("times").alias("n")).filter("n > 1").select("gram", (F.col("n") > together).alias("many")).checkpoint()
@@ -262,7 +274,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, together: int = TOGETH
     spans = ordered_spans(strings.filter("not many"), length)
     if not common.filter("many").isEmpty():
         spans = spans.unionByName(counted_spans(strings.filter("many"), length))
-    return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    copied = sampled.filter("copies > 1").select("row", F.lit(0).alias("start"), F.col("size").alias("end"))
+    return spans.unionByName(copied).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +288,8 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans`` of every row."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text(docs["text"]).alias("text"))
+    text = whole_text(docs["text"])
+    rows = docs.select(F.unhex(F.md5(text.cast("binary"))).alias("row"), "doc_id", text.alias("text"))
     spans = repeated_spans(rows.select("row", "text"), length, together).withColumnRenamed("row", "in_row").hint("shuffle_hash")
     met = rows.join(spans, rows["row"] == spans["in_row"], "left").select("doc_id", "text", F.col("spans.start").alias("start"), F.col("spans.end").alias("end"))
 

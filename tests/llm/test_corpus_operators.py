@@ -141,6 +141,22 @@ def test_samples_of_many_strings_are_not_ordered_in_memory(spark, monkeypatch, t
     assert sizes and max(sizes) < 60
 
 
+def test_repeats_do_not_depend_on_row_order(spark):
+    """Every read of this input returns its rows in another order and in other partitions."""
+    words = lambda name: "".join(f"{name}{k} " for k in range(80))
+    rows = [(i, words(f"own{i}-") + (PASSAGE if i % 3 == 0 else "") + words(f" end{i}-"), None, None) for i in range(90)] + [(200, words("own1-") + words(" end1-"), None, None)]
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.sample(frac=1)
+
+    docs = spark.createDataFrame(rows, COLUMNS).mapInPandas(shuffled, COLUMNS).repartition(5).mapInPandas(shuffled, COLUMNS)
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs).collect()}
+    whole = len(rows[-1][1])
+    assert found.pop(1) == found.pop(200) == (whole, 1)
+    assert all(spans == (i % 3 == 0) and (len(PASSAGE) <= gone <= len(PASSAGE) + 16) == (i % 3 == 0) for i, (gone, spans) in found.items())
+
+
 def test_personal_data_by_format_and_context(spark):
     """Invented numbers; the last one has no known format but the context of the others."""
     rows = [(i, f"please ring anna at +1 (743) 555-38{i:02d} today", None, None) for i in range(30)] + [(99, "please ring anna at 555-0199-77 today", None, None)]
