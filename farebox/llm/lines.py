@@ -115,8 +115,9 @@ def shared_lines(lines: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
             held = table if held is None else pa.concat_tables([held, table])
             if held.num_rows:
                 open_from = int(np.flatnonzero(changes(held["line"]))[-1])  # the last line may go on in the next batch
-                yield from settle(held.slice(0, open_from)).select(names).to_batches()
-                held = held.slice(open_from)
+                if open_from:
+                    yield from settle(held.slice(0, open_from)).select(names).to_batches()
+                    held = held.slice(open_from)
         if held is not None and held.num_rows:
             yield from settle(held).select(names).to_batches()
 

@@ -35,7 +35,8 @@ def key(line):
     return lower(line.strip(" \t\n\v\f\r"))
 
 
-def test_shared_lines_stay_in_one_document(docs):
+@pytest.mark.parametrize("batch", [10_000, 2])
+def test_shared_lines_stay_in_one_document(spark, docs, batch, request):
     holders = defaultdict(set)
     for doc_id, text, *_ in rows():
         for line in (text or "").split("\n"):
@@ -46,6 +47,8 @@ def test_shared_lines_stay_in_one_document(docs):
         own = -1 if doc_id is None else doc_id
         kept = [x for x in all_lines if len(key(x)) < 20 or len(holders[key(x)]) < 3 or max(holders[key(x)]) == own]
         expected.append((str(doc_id), "\n".join(kept), len(all_lines), len(all_lines) - len(kept)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)  # lines of one key also meet over several batches
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     assert sorted((str(r.doc_id), r.text, r.n_lines, r.n_dropped) for r in lines.drop_shared_lines(docs).collect()) == sorted(expected)
 
 
