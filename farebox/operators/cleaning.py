@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import ntz, percent_half_up
 from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
+from farebox.sources.trips import in_own_month
 
 RULE_NAMES: tuple[str, ...] = (
     "invalid_zone",
@@ -66,19 +67,21 @@ def rule_violations(df: DataFrame, rule: str, window: StudyWindow,
     return df.filter(F.coalesce(rules[rule], F.lit(False)))
 
 
-def violation_counts(df: DataFrame, window: StudyWindow, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """One-row aggregate: rows breaking each rule, input rows, kept and undecided rows.
-
-    A single pass over the input; the partial aggregate runs before any shuffle.
-    """
+def rule_metrics(window: StudyWindow, params: StudyParams = DEFAULT_PARAMS) -> list[Column]:
+    """Aggregates of harmonized trips: rows breaking each rule, input rows, kept and undecided rows."""
     rules = cleaning_rules(window, params)
     broken = any_rule(rules)
-    return df.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()],
+    return [
+        *(F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()),
         F.count(F.lit(1)).alias("input"),
         F.count_if(F.coalesce(~broken, F.lit(False))).alias("kept"),
         F.count_if(broken.isNull()).alias("undecided"),
-    )
+    ]
+
+
+def violation_counts(df: DataFrame, window: StudyWindow, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+    """The figures of the cleaning report as one row, from a single pass over the input."""
+    return df.agg(*rule_metrics(window, params))
 
 
 def violation_report(df: DataFrame, window: StudyWindow, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
@@ -99,10 +102,9 @@ def trip_file_report(df: DataFrame, files: DataFrame, window: StudyWindow, param
     rules = cleaning_rules(window, params)
     broken = any_rule(rules)
     pickup = F.col("tpep_pickup_datetime")
-    month = F.substring("source_file", len(params.trip_file_prefix) + 1, 7)
     figures = {
         "rows_read": F.lit(True), "rows_kept": ~broken, "rows_rejected": broken, "rows_undecided": broken.isNull(),
-        **rules, "off_month": ~broken & (pickup.cast("date").cast("string").substr(1, 7) != month),
+        **rules, "off_month": ~broken & ~in_own_month(params),
     }
     counts = df.groupBy(F.col("source_file").alias("file_name")).agg(
         *(F.count_if(F.coalesce(met, F.lit(False))).alias(name) for name, met in figures.items()),

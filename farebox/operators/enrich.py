@@ -111,19 +111,19 @@ def join_pickup_flag(trips: DataFrame, flags: DataFrame) -> DataFrame:
     return trips.join(broadcast_if_small(pickup_flag_dimension(flags)), "PULocationID", "left").select(columns)
 
 
-def add_trip_features(clean: DataFrame, lookup: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+def add_trip_features(clean: DataFrame, lookup: DataFrame, params: StudyParams = DEFAULT_PARAMS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Everything of processed trips but the zone flag, which only some analyses need."""
-    df = fill_nulls(clean.select(*RAW_TRIP_NAMES), params)
+    df = fill_nulls(clean.select(*RAW_TRIP_NAMES, *keep), params)
     df = utc_timestamps(calendar_features(df), params)
     return join_zone_lookup(policy_period_flag(df, params), lookup)
 
 
 def enrich_trips(clean: DataFrame, lookup: DataFrame, flags: DataFrame,
-                 params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+                 params: StudyParams = DEFAULT_PARAMS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean trips to processed trips: fills, calendar, UTC, toll period, zone names and flag.
 
     Both dimensions are broadcast after a size check, so the trips are never
-    shuffled; the result has exactly the 31 processed columns.
+    shuffled; the result has exactly the 31 processed columns, and those named in ``keep``.
     """
-    df = join_pickup_flag(add_trip_features(clean, lookup, params), flags)
-    return df.select([F.col(name).cast(t).alias(name) for name, t in PROCESSED_COLUMNS])
+    df = join_pickup_flag(add_trip_features(clean, lookup, params, keep), flags)
+    return df.select([F.col(name).cast(t).alias(name) for name, t in PROCESSED_COLUMNS] + list(keep))

@@ -84,8 +84,7 @@ class ColumnSet:
 # Schema-level checks
 
 
-def column_set_result(df: DataFrame, expected: tuple[str, ...], exact: bool = True) -> tuple[list, list, bool]:
-    present = list(df.columns)
+def column_set_result(present: list[str], expected: tuple[str, ...], exact: bool = True) -> tuple[list, list, bool]:
     missing = sorted(set(expected) - set(present))
     extra = sorted(set(present) - set(expected)) if exact else []
     return missing, extra, not missing and not extra
@@ -93,7 +92,7 @@ def column_set_result(df: DataFrame, expected: tuple[str, ...], exact: bool = Tr
 
 def check_column_set(spark: SparkSession, df: DataFrame, expected: tuple[str, ...], exact: bool = True) -> DataFrame:
     """One row: names missing, names extra (exact mode only) and success. Case-sensitive."""
-    missing, extra, ok = column_set_result(df, expected, exact)
+    missing, extra, ok = column_set_result(df.columns, expected, exact)
     return spark.createDataFrame(
         [("column_set", missing, extra, ok)],
         "check string, missing array<string>, extra array<string>, success boolean",
@@ -174,27 +173,36 @@ def run_checks(df: DataFrame, checks: list) -> DataFrame:
     Schema checks and row count have null counts; value checks report
     element, missing and unexpected counts. A check whose column is absent fails.
     """
-    plans = _value_checks(df, checks)
+    return check_results(count_values(df, checks), df.columns, checks)
+
+
+def count_values(df: DataFrame, checks: list, by: tuple[str, ...] = (), **more: Column) -> DataFrame:
+    """The counts that a suite needs, for each value of ``by``: rows, then missing and unexpected ones by check.
+
+    Counts of different rows can be added up before ``check_results`` judges them.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (_, cols) in enumerate(plans):
-        if cols is not None:
-            aggs += [cols[0].alias(f"m{i}"), cols[1].alias(f"u{i}")]
-    counted = df.agg(*aggs)
-    by_check = {id(check): i for i, (check, _) in enumerate(plans)}
+    for check, counts in _value_checks(df, checks):
+        if counts is not None:
+            aggs += [counts[0].alias(f"missing {check.name}"), counts[1].alias(f"unexpected {check.name}")]
+    return df.groupBy(*by).agg(*aggs, *(column.alias(name) for name, column in more.items()))
+
+
+def check_results(counted: DataFrame, columns: list[str], checks: list) -> DataFrame:
+    """One row per check, from the one row of ``count_values`` and the names of the columns counted."""
     entries = []
     rows = F.col("_rows")
     for order, check in enumerate(checks):
         if isinstance(check, ColumnSet):
-            _, _, ok = column_set_result(df, check.columns, check.exact)
+            _, _, ok = column_set_result(columns, check.columns, check.exact)
             entries.append((order, check.name, None, None, None, None, F.lit(ok)))
         elif isinstance(check, RowCount):
             entries.append((order, check.name, None, None, None, None, rows >= check.minimum))
         else:
-            i = by_check[id(check)]
-            if plans[i][1] is None:
+            if f"missing {check.name}" not in counted.columns:
                 entries.append((order, check.name, None, None, None, None, F.lit(False)))
                 continue
-            missing, unexpected = F.col(f"m{i}"), F.col(f"u{i}")
+            missing, unexpected = F.col(f"`missing {check.name}`"), F.col(f"`unexpected {check.name}`")
             checked = rows - missing
             entries.append((order, check.name, rows, missing, unexpected,
                             safe_ratio_percent(unexpected, checked), unexpected == 0))

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.columns import ntz
-from farebox.operators import cleaning, demand, enrich, suites
-from farebox.operators.enrich import PARTITION_COLUMNS
+from farebox.operators import cleaning, demand, enrich
+from farebox.plans import publishing
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.plans.weather import (
     INGEST_WEATHER_SELECT_SQL,
@@ -27,10 +23,6 @@ from farebox.sources.trips import HARMONIZED_NAMES
 log = logging.getLogger(__name__)
 
 
-class GateFailed(RuntimeError):
-    """The processed table failed its quality gate and was not published."""
-
-
 # -- cleaning ------------------------------------------------------------------
 
 
@@ -41,21 +33,10 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     the observed metrics ``cleaning_rules`` of whichever action runs.
     """
     study = TripStudy.of(spark, data_dir)
-    observed = study.harmonized.observe("cleaning_rules", *_rule_metrics(study))
+    observed = study.harmonized.observe("cleaning_rules", *cleaning.rule_metrics(study.window, study.params))
     return cleaning.clean_trips(observed, study.window, study.params)
 
 
-def _rule_metrics(study: TripStudy) -> list:
-    rules = cleaning.cleaning_rules(study.window, study.params)
-    broken = cleaning.any_rule(rules)
-    return (
-        [F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in rules.items()]
-        + [F.count(F.lit(1)).alias("input"),
-           F.count_if(F.coalesce(~broken, F.lit(False))).alias("kept"),
-           F.count_if(broken.isNull()).alias("undecided")]
-    )
-
-
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each cleaning rule, with input, dropped, undecided and kept totals."""
     study = TripStudy.of(spark, data_dir)
@@ -153,77 +134,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- publishing ----------------------------------------------------------------
 
 
-@dataclass
-class BatchReport:
-    """What one run of the batch job did."""
-
-    version_path: str
-    violations: dict = field(default_factory=dict)
-    gate: list = field(default_factory=list)
-    rows: int = 0
-    missing_borough: int = 0
-    missing_crz_flag: int = 0
-
-
-def pass_gate(study: TripStudy, table: DataFrame) -> list[dict]:
-    """The results of the quality gate, if all its checks pass."""
-    gate = [row.asDict() for row in suites.processed_gate(table, study.window, study.params).collect()]
-    failed = [g["check"] for g in gate if not g["success"]]
-    if failed:
-        raise GateFailed(f"processed trips failed {len(failed)} of {len(gate)} checks: {', '.join(failed)}")
-    return gate
-
-
-def run_batch(study: TripStudy, table_root: str) -> tuple[DataFrame, BatchReport]:
-    """Load, clean, enrich, write, gate and publish; returns the published table as read back.
-
-    One pass over the raw trips does the cleaning report (observed metrics),
-    the cleaning, the enrichment and the partitioned write: the raw rows are
-    grouped by pickup month first, and everything after that shuffle runs in
-    the writing stage. The gate then
-    scans the written output once; only if all 20 checks pass do readers get to
-    see it. A failed gate publishes nothing.
-    """
-    spark = study.spark
-    pickup = F.col("tpep_pickup_datetime")
-    by_month = study.harmonized.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
-    spread = published.spread_by_month(by_month).drop("pickup_year", "pickup_month")
-    # Observed after the shuffle, the cleaning counts are taken in the write's
-    # result stage, where each partition's metrics count once even if a lost
-    # executor forces upstream work to run again.
-    observation = Observation("cleaning_rules")
-    observed = spread.observe(observation, *_rule_metrics(study))
-    clean = cleaning.clean_trips(observed, study.window, study.params)
-    processed = enrich.enrich_trips(clean, study.lookup, study.flags, study.params)
-
-    staging = published.staging_path(spark, table_root)
-    published.write_partitioned(processed, staging, spread=False)
-    violations = dict(observation.get)
-
-    try:
-        gate = pass_gate(study, spark.read.parquet(staging))
-    except GateFailed:
-        published.discard(spark, staging)
-        raise
-    published.publish(spark, table_root, published.month_folders(spark, staging))
-    by_check = {g["check"]: g for g in gate}
-    report = BatchReport(
-        version_path=staging,
-        violations=violations,
-        gate=gate,
-        rows=int(by_check["between:PULocationID"]["element_count"]),
-        missing_borough=int(by_check["not_null:pickup_borough"]["unexpected_count"]),
-        missing_crz_flag=int(by_check["not_null:pickup_is_crz_zone"]["unexpected_count"]),
-    )
-    log.info("cleaning report: %s", violations)
-    log.info("published %s rows to %s; unmatched borough %s, unmatched flag %s",
-             report.rows, staging, report.missing_borough, report.missing_crz_flag)
-    return published.scan_partitioned(spark, staging), report
-
-
 def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job and return the published table, which replaces the version before for its readers."""
-    table = run_batch(TripStudy.of(spark, data_dir), table_dir(spark, "processed_trips", data_dir))[0]
+    table = publishing.run_batch(TripStudy.of(spark, data_dir), table_dir(spark, "processed_trips", data_dir))[0]
     if log.isEnabledFor(logging.INFO):
         for file in trip_file_report(spark, data_dir).collect():  # one row for each month
             log.info("%s: %s read, %s kept, %s rejected, %s undecided; broken rules %s",
@@ -231,64 +144,53 @@ def process_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def update_published_trips(study: TripStudy, table_root: str) -> DataFrame:
-    """Bring a published table up to date with the landed files, writing only the months that changed.
+def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
+    """The table that readers see, from whichever application published it.
 
-    A month has changed if its number of clean trips is not the number stored;
-    the stored files of the others stay in use. The gate checks the whole new
-    table before readers see it. Returns ``rows_before``, ``rows_after`` and
-    ``changed`` for each month of the new table.
+    Input files that have changed since are named in the log, and the months that
+    they touch are brought up to date. The first caller publishes the table.
     """
-    spark = study.spark
-    folders = published.published_folders(spark, table_root)
-    before = published.partition_counts(published.read_folders(spark, table_root, folders)).withColumnRenamed("rows", "rows_before")
-    pickup = F.col("tpep_pickup_datetime")
-    landed = published.partition_counts(study.clean.select(F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month")))
-    months = landed.join(before, list(PARTITION_COLUMNS), "left").collect()  # one row for each month
-    changed = [dt.date(m["pickup_year"], m["pickup_month"], 1) for m in months if m["rows"] != m["rows_before"]]
-    same = {f"pickup_year={m['pickup_year']}/pickup_month={m['pickup_month']}" for m in months if m["rows"] == m["rows_before"]}
-    kept = [folder for folder in folders if folder.split("/", 1)[1] in same]
-    if changed or len(kept) < len(folders):
-        staging = published.staging_path(spark, table_root)
-        picked = F.lit(False)
-        for month in changed:
-            picked |= (pickup >= ntz(month)) & (pickup < ntz((month + dt.timedelta(days=31)).replace(day=1)))
-        trips = enrich.enrich_trips(study.clean.filter(picked), study.lookup, study.flags, study.params)
-        published.write_partitioned(trips, staging)
-        new = kept + published.month_folders(spark, staging)
-        try:
-            pass_gate(study, published.read_folders(spark, table_root, new))
-        except GateFailed:
-            published.discard(spark, staging)
-            raise
-        published.publish(spark, table_root, new)
-        log.info("rewrote %s of %s months", len(changed), len(months))
-    after = published.partition_counts(published.read_published(spark, table_root)).withColumnRenamed("rows", "rows_after")
-    stored = F.coalesce("rows_before", F.lit(0)).cast("long")
-    return after.join(before, list(PARTITION_COLUMNS), "left").select(
-        *PARTITION_COLUMNS, stored.alias("rows_before"), "rows_after", (stored != F.col("rows_after")).alias("changed"))
+    root, study = table_dir(spark, "processed_trips", data_dir), TripStudy.of(spark, data_dir)
+    if not published.published_folders(spark, root):
+        process_trip_table(spark, data_dir)
+    elif changes := publishing.changed_inputs(study, root):
+        log.warning("the published table is older than its inputs: %s", changes)
+        publishing.rewrite_changed_months(study, root)
+    return study, published.read_published(spark, root)
 
 
-def latest_published(spark: SparkSession, data_dir: str) -> tuple[TripStudy, DataFrame]:
-    """The table that readers see, from whichever application published it; the first caller publishes one."""
+def input_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input file of the published table and whether it is ``same``, ``changed``, ``new`` or ``gone`` since then.
+
+    Reads no trips. Without a published table, all files are new.
+    """
+    root, study = table_dir(spark, "processed_trips", data_dir), TripStudy.of(spark, data_dir)
+    changes = publishing.changed_inputs(study, root)
+    files = {f.path for f in publishing.input_files(study)} | set(changes)
+    return spark.createDataFrame([(path, changes.get(path, "same")) for path in sorted(files)], "path string, state string")
+
+
+def unused_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Folders of earlier runs that none of the newest ``keep`` published tables uses, for a retention job to remove."""
     root = table_dir(spark, "processed_trips", data_dir)
-    if not published.published_folders(spark, root):
-        process_trip_table(spark, data_dir)
-    return TripStudy.of(spark, data_dir), published.read_published(spark, root)
+    return spark.createDataFrame([(path,) for path in published.unused_versions(spark, root, keep)], "path string")
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write processed trips by pickup year and month as the table's newest version; rows per written partition."""
-    root = table_dir(spark, "partitioned_trips", data_dir)
-    staging = published.staging_path(spark, root)
-    published.write_partitioned(TripStudy.of(spark, data_dir).processed, staging)
-    published.publish(spark, root, published.month_folders(spark, staging))
+    root, study = table_dir(spark, "partitioned_trips", data_dir), TripStudy.of(spark, data_dir)
+    inputs, staging = publishing.input_files(study), published.staging_path(spark, root)
+    published.write_partitioned(study.processed, staging)
+    published.publish(spark, root, published.written_months(spark, staging), inputs)
     return published.partition_counts(published.read_published(spark, root))
 
 
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published trip table read back with its partition columns."""
-    return latest_published(spark, data_dir)[1]
+    """The table of ``write_partitioned`` read back with its partition columns; written first if its inputs have changed."""
+    root = table_dir(spark, "partitioned_trips", data_dir)
+    if publishing.changed_inputs(TripStudy.of(spark, data_dir), root):
+        write_partitioned(spark, data_dir)
+    return published.read_published(spark, root)
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

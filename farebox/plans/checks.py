@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import percent_half_up
 from farebox.operators import quality, suites
 from farebox.operators.enrich import PROCESSED_NAMES
-from farebox.plans.batch import GateFailed, latest_published
+from farebox.plans.batch import latest_published
+from farebox.plans.publishing import GateFailed
 from farebox.plans.study import STUDY_TRIPS_SQL, TripStudy
 from farebox.session import Tables
 from farebox.sources import processed as published
@@ -62,11 +65,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-check quality gate over processed trips; a failed check fails the run."""
-    rows = gate_results(spark, data_dir).collect()
+    results = gate_results(spark, data_dir)
+    rows = results.collect()
     failed = [row["check"] for row in rows if not row["success"]]
     if failed:
         raise GateFailed(f"processed trips failed {len(failed)} of {len(rows)} checks: {', '.join(failed)}")
-    return spark.createDataFrame(rows, gate_results(spark, data_dir).schema)
+    return spark.createDataFrame(rows, results.schema)
 
 
 def gate_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,24 +167,31 @@ def known_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_zone_check_of(spark, table, study.params.known_zone_flags)
 
 
+def audit_figures(table: DataFrame, labels: list[str]) -> DataFrame:
+    """Rows per month, labelled zone (null for all others) and flag: all that an audit needs, from one scan."""
+    zone = F.when(F.col("pickup_zone_name").isin(labels), F.col("pickup_zone_name"))
+    flag = F.when(zone.isNotNull(), F.col("pickup_is_crz_zone"))
+    return table.groupBy("pickup_year", "pickup_month", zone.alias("zone"), flag.alias("flag")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def audit_verdict(spark: SparkSession, data_dir: str, enforce: bool = True) -> DataFrame:
     """Counts, partition layout and labelled zones of the published table, with one verdict.
 
-    The three parts are small (one row, one row per month, 13 rows); they are
-    collected to decide, and a failed audit raises when ``enforce`` is set.
+    A failed audit raises when ``enforce`` is set.
     """
     study, table = published_table(spark, data_dir)
-    counts = reconcile(trips.union_months(study.eras()), table).first()
-    parts = partition_profile_of(table, study.params.low_partition_rows).collect()
-    labels = known_zone_check_of(spark, table, study.params.known_zone_flags).collect()
-    partitions = len(parts)
+    labels = study.params.known_zone_flags
+    raw_rows = trips.union_months(study.eras()).count()
+    months, flags = Counter(), defaultdict(set)
+    for row in audit_figures(table, list(labels)).collect():  # a few for each month and labelled zone
+        months[row["pickup_year"], row["pickup_month"]] += row["rows"]
+        flags[row["zone"]].add(row["flag"])
+    low = sum(rows < study.params.low_partition_rows for rows in months.values())
+    labels_ok = sum(flags[name] - {None} == {inside} for name, inside in labels.items())
     expected = study.window.months
-    low = sum(1 for p in parts if p["low"])
-    labels_ok = sum(1 for lab in labels if lab["ok"])
-    success = (counts["raw_rows"] > 0 and counts["processed_rows"] > 0 and partitions == expected
-               and labels_ok == len(study.params.known_zone_flags))
+    success = raw_rows > 0 and months.total() > 0 and len(months) == expected and labels_ok == len(labels)
     verdict = spark.createDataFrame(
-        [(counts["raw_rows"], counts["processed_rows"], partitions, expected, low, labels_ok, success)],
+        [(raw_rows, months.total(), len(months), expected, low, labels_ok, success)],
         "raw_rows bigint, processed_rows bigint, partitions bigint, expected_partitions bigint, "
         "low_partitions bigint, labels_ok bigint, success boolean",
     )

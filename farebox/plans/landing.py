@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import enrich, spatial
-from farebox.plans.batch import run_batch
+from farebox.plans.publishing import run_batch
 from farebox.plans.study import TripStudy
 from farebox.session import shared_dir
 from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
@@ -28,6 +28,14 @@ class LandedFiles(TripStudy):
         super().__init__(spark, folder, params)
         self.folder, self.lookup_path, self.boundary_path, self.shapes = folder, lookup_path, boundary_path, zone_shapes
 
+    @property
+    def trip_paths(self) -> list[str]:
+        return [self.folder]
+
+    @property
+    def dimension_paths(self) -> list[str]:
+        return [self.lookup_path, self.boundary_path]
+
     @cached_property
     def listing(self) -> DataFrame:
         return manifest.listing_from_folder(self.spark, self.folder)

@@ -46,6 +46,16 @@ class TripStudy:
 
     # -- trips -------------------------------------------------------------
 
+    @property
+    def trip_paths(self) -> list[str]:
+        """Where the trips lie, and the listing that says which of them count."""
+        return [self.tables.path(name) for name in [*self.tables.trip_table_names(), "trip_files"]]
+
+    @property
+    def dimension_paths(self) -> list[str]:
+        """Where the tables lie that every trip is joined to."""
+        return [self.tables.path(name) for name in ("zone_lookup", "zone_shapes", "crz_boundary")]
+
     def eras(self) -> list[DataFrame]:
         return list(self.tables.trip_tables().values())
 

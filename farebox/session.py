@@ -29,10 +29,14 @@ class Tables:
         """The table as its files are now."""
         return self.spark.read.parquet(self.path(name))
 
-    def trip_tables(self) -> dict[str, DataFrame]:
-        """Every table named ``trips_<era>`` in the folder, by name."""
+    def trip_table_names(self) -> list[str]:
+        """Names of the form ``trips_<era>`` in the folder."""
         found = (re.fullmatch(r"(trips_\w+)\.parquet", name) for name in list_dir_names(self.spark, self.data_dir))
-        return {match[1]: self.read(match[1]) for match in found if match}
+        return [match[1] for match in found if match]
+
+    def trip_tables(self) -> dict[str, DataFrame]:
+        """Every trip table in the folder, by name."""
+        return {name: self.read(name) for name in self.trip_table_names()}
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.settings import StudyWindow
+from farebox.settings import DEFAULT_PARAMS, StudyParams, StudyWindow
 
 # The harmonized raw trip contract, in order: column name and Spark type.
 RAW_TRIP_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -48,6 +48,12 @@ RENAMES: dict[str, str] = {"Airport_fee": "airport_fee"}
 ID_COLUMNS: tuple[str, ...] = ("VendorID", "PULocationID", "DOLocationID")
 
 
+def in_own_month(params: StudyParams = DEFAULT_PARAMS) -> Column:
+    """Whether a trip was picked up in the month that its file is named for."""
+    month = F.substring("source_file", len(params.trip_file_prefix) + 1, 7)
+    return F.col("tpep_pickup_datetime").cast("date").cast("string").substr(1, 7) == month
+
+
 def rename_drifted(df: DataFrame, renames: dict[str, str] = RENAMES) -> DataFrame:
     """Rename drifted columns (case-sensitive names); input without them passes unchanged."""
     present = {old: new for old, new in renames.items() if old in df.columns}

@@ -45,15 +45,15 @@ def processed_stream(eras: list[DataFrame], window: StudyWindow, lookup: DataFra
     """Harmonized, cleaned and enriched trips of the unioned era streams.
 
     A file is read once, so nothing may depend on how far the study window
-    reaches today: every monthly file from its start on counts, by its own name,
-    and the window's end is applied when the output is read.
+    reaches today: every monthly file from its start on counts, and its name stays
+    with its trips, so that readers can apply the window of their day.
     """
     part = lambda group: F.regexp_extract("source_file", params.trip_file_regex, group)
     in_study = F.concat(part(1), part(2)) >= window.start.strftime("%Y%m")
     harmonized = trips.union_months([era.filter(in_study) for era in eras])
     open_end = StudyWindow(window.start, dt.date(9998, 12, 1), ())
     clean = cleaning.clean_trips(harmonized, open_end, params)
-    return enrich.enrich_trips(clean, lookup, flags, params)
+    return enrich.enrich_trips(clean, lookup, flags, params, keep=("source_file",))
 
 
 def start_trip_stream(processed: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -85,7 +85,7 @@ def run_trip_stream(spark: SparkSession, landing: list[str], window: StudyWindow
 
 
 def read_stream_output(spark: SparkSession, output: str, window: StudyWindow) -> DataFrame:
-    """The committed rows of the file sink up to the end of the study window, with their partition columns."""
+    """The committed trips of the window's files that were picked up within it, with their partition columns."""
     df = spark.read.option("basePath", output).parquet(output)
-    df = df.filter(F.col("tpep_pickup_datetime") < ntz(window.end_exclusive))
+    df = df.filter(F.col("source_file").isin(*window.file_names) & (F.col("tpep_pickup_datetime") < ntz(window.end_exclusive)))
     return df.select([F.col(n).cast(t).alias(n) for n, t in PROCESSED_COLUMNS])

@@ -8,7 +8,7 @@ from oracle import compare
 
 from farebox.operators import cleaning, demand, enrich
 from farebox.operators.joins import unique_key
-from farebox.plans import analysis, batch, checks, ingest
+from farebox.plans import analysis, checks, ingest, publishing
 from farebox.plans.study import TripStudy
 from farebox.session import Tables, fresh_dir
 from farebox.settings import StudyWindow
@@ -48,6 +48,12 @@ def test_stream_keeps_files_that_land_before_the_window_covers_them(spark, tiny_
     found = trip_stream.read_stream_output(spark, f"{root}/out", study.window)
     assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
 
+    # With a listing that does not know the newest file yet, its trips of earlier months don't count either.
+    known = StudyWindow(study.window.start, dt.date(2026, 4, 1), study.window.file_names[:-1])
+    expected = enrich.enrich_trips(cleaning.clean_trips(trips.load_raw_trips([landed], known), known), study.lookup, study.flags)
+    found = trip_stream.read_stream_output(spark, f"{root}/out", known)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+
 
 def test_repeated_ids_fail_even_when_no_column_is_used(spark):
     with pytest.raises(Exception, match="repeated id"):
@@ -57,7 +63,7 @@ def test_repeated_ids_fail_even_when_no_column_is_used(spark):
 def test_failed_gate_fails_the_run(spark, tiny_dir, monkeypatch):
     bad = spark.createDataFrame([("row_count", False)], "check string, success boolean")
     monkeypatch.setattr(checks, "gate_results", lambda *_: bad)
-    with pytest.raises(batch.GateFailed, match="row_count"):
+    with pytest.raises(publishing.GateFailed, match="row_count"):
         checks.processed_gate(spark, tiny_dir)
 
 

@@ -38,7 +38,7 @@ def test_month_filter_prunes_partitions(spark, tiny_dir):
     study = TripStudy.of(spark, tiny_dir)
     path = published.staging_path(spark, fresh_dir(spark, "plan_test"))
     published.write_partitioned(study.processed, path)
-    table = published.scan_partitioned(spark, path).filter("pickup_year = 2024 AND pickup_month = 3")
+    table = published.read_months(spark, path.rsplit("/", 1)[0], published.written_months(spark, path)).filter("pickup_year = 2024 AND pickup_month = 3")
     plan = physical(table)
     assert re.search(r"PartitionFilters: \[.*\(pickup_year#\d+ = 2024\), \(pickup_month#\d+ = 3\)", plan)
     assert table.count() == study.processed.filter("pickup_year = 2024 AND pickup_month = 3").count()
@@ -54,5 +54,5 @@ def test_write_without_adaptive_execution_spreads_months(spark, tiny_dir):
         published.write_partitioned(study.processed, path)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert published.scan_partitioned(spark, path).count() == study.processed.count()
+    assert published.read_months(spark, path.rsplit("/", 1)[0], published.written_months(spark, path)).count() == study.processed.count()
     assert batch.enrich_trips(spark, tiny_dir).count() == study.processed.count()

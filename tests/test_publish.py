@@ -5,7 +5,7 @@ import pytest
 from oracle import compare
 from pyspark.sql import functions as F
 
-from farebox.plans import batch, checks, ingest
+from farebox.plans import batch, checks, ingest, publishing
 from farebox.plans.study import TripStudy
 from farebox.session import fresh_dir, list_dir_names
 from farebox.sources import manifest
@@ -15,7 +15,7 @@ from farebox.sources import processed as published
 def test_batch_job_publishes_exactly_the_enriched_rows(spark, tiny_dir):
     study = TripStudy(spark, tiny_dir)
     root = fresh_dir(spark, "test_table")
-    table, report = batch.run_batch(study, root)
+    table, report = publishing.run_batch(study, root)
     expected = study.processed
     assert table.columns == expected.columns
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
@@ -25,11 +25,13 @@ def test_batch_job_publishes_exactly_the_enriched_rows(spark, tiny_dir):
     versions = [n for n in list_dir_names(spark, root) if n.startswith("v=")]
     assert len(versions) == 1 and not [n for n in list_dir_names(spark, root) if n.startswith("_staging")]
     month = table.select("pickup_year", "pickup_month").first()
-    one = published.scan_partitioned(spark, report.version_path, [(month[0], month[1])])
+    one = published.read_published(spark, root, [tuple(month)])
     assert set(one.select("pickup_year", "pickup_month").distinct().collect()) == {month}
 
-    table2, report2 = batch.run_batch(study, root)
-    assert published.latest_version(spark, root) == report2.version_path != report.version_path
+    table2, report2 = publishing.run_batch(study, root)
+    newest = report2.version_path.rsplit("/", 1)[1]
+    assert report2.version_path != report.version_path
+    assert all(folder.startswith(f"{newest}/") for folder in published.published_folders(spark, root))
     assert published.read_published(spark, root).count() == table.count()
 
 
@@ -42,8 +44,8 @@ def test_failed_gate_publishes_nothing(spark, tiny_dir):
             return super().lookup.filter(F.col("PULocationID") != 70)
 
     broken = Broken(spark, tiny_dir)
-    with pytest.raises(batch.GateFailed, match="not_null:pickup_borough"):
-        batch.run_batch(broken, root)
+    with pytest.raises(publishing.GateFailed, match="not_null:pickup_borough"):
+        publishing.run_batch(broken, root)
     assert [n for n in list_dir_names(spark, root)] == []
 
 
@@ -126,6 +128,7 @@ def test_landing_folder_listing_and_csv_lookup(spark, tmp_path):
 def test_command_line_runs_a_job(spark, tiny_dir, capsys):
     from farebox.__main__ import find_job, main
     assert find_job("latest_month") is ingest.latest_month
+    assert callable(find_job("forecast_zone_hours"))
     with pytest.raises(SystemExit):
         find_job("no_such_job")
     assert main(["latest_month", tiny_dir, "--show", "1"]) == 0
