@@ -14,7 +14,7 @@ import argparse
 import logging
 import sys
 
-JOB_MODULES = ("ingest", "batch", "zones", "weather", "analysis", "effects", "features", "checks")
+JOB_MODULES = ("ingest", "batch", "zones", "weather", "analysis", "effects", "features", "driving", "checks")
 
 
 def find_job(name: str):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import effects
+from farebox.operators import effects, trip_effects
 from farebox.plans.study import TripStudy
 
 
@@ -26,6 +26,12 @@ def matched_zone_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.matched_zone_effects(study.clean, study.flags, study.window, study.params)
 
 
+def toll_trip_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toll's effect on distance, duration and fare of trips between the same zones, with a placebo test."""
+    study = TripStudy.of(spark, data_dir)
+    return trip_effects.toll_trip_effects(study.clean, study.flags, study.params)
+
+
 def travel_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median travel time and speed between zones, before and after the toll start."""
     study = TripStudy.of(spark, data_dir)
