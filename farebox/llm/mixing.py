@@ -29,6 +29,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 #: Words to take, as a share of all words.
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
+#: Figures of up to so many sources are sent to the documents; those of more are joined by a shuffle.
+SOURCES_SENT = 100_000
 #: Bands per factor e of the key; the fullest holds about 0.4 % of a source.
 BANDS = 100
 
@@ -74,6 +76,11 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, budget_share: float
     return full.select("src", "source_size", F.when(F.col("full"), F.col("most")).otherwise(F.least(F.col("most"), rate * F.col("weight"))).alias("target"))
 
 
+def sent_if_small(sources: DataFrame) -> DataFrame:
+    """Mark a kept table with one row per source for broadcast, so that documents need not gather by source."""
+    return F.broadcast(sources) if sources.limit(SOURCES_SENT + 1).count() <= SOURCES_SENT else sources
+
+
 def source_cuts(rows: DataFrame, **how) -> DataFrame:
     """One row per source: its target, complete ``epochs`` and where in key order its fraction ends.
 
@@ -90,21 +97,21 @@ def source_cuts(rows: DataFrame, **how) -> DataFrame:
         .join(plan.select("src", "rest"), same)
         .filter((F.col("before") < F.col("rest")) & (F.col("upto") >= F.col("rest")))
         .groupBy("src").agg(F.min(F.struct("band", "before", "rest")).alias("end"))
-        .select(F.col("src").alias("e_src"), "end.*")
+        .select(F.col("src").alias("e_src"), F.col("end.band").alias("end_band"), "end.before", "end.rest").checkpoint()
     )
-    last = rows.join(ends, rows["src"].eqNullSafe(ends["e_src"]) & (rows["band"] == ends["band"]))
+    last = rows.join(sent_if_small(ends), rows["src"].eqNullSafe(ends["e_src"]) & (rows["band"] == ends["end_band"]))
     sum_to = F.sum("size").over(Window.partitionBy("e_src").orderBy("order"))
     cuts = (
-        last.select("e_src", ends["band"].alias("cut_band"), "order", (F.col("before") + sum_to - F.col("size") / 2 <= F.col("rest")).alias("taken"))
+        last.select("e_src", F.col("end_band").alias("cut_band"), "order", (F.col("before") + sum_to - F.col("size") / 2 <= F.col("rest")).alias("taken"))
         .groupBy("e_src").agg(F.max("cut_band").alias("cut_band"), F.max(F.when(F.col("taken"), F.col("order"))).alias("cut"))
     )
-    return plan.join(cuts, plan["src"].eqNullSafe(cuts["e_src"]), "left").drop("rest", "e_src").withColumnRenamed("src", "p_src")
+    return plan.join(cuts, plan["src"].eqNullSafe(cuts["e_src"]), "left").drop("rest", "e_src").withColumnRenamed("src", "p_src").checkpoint()
 
 
 def with_repeats(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add each document's number of ``repeats`` in the mix and its source's figures."""
     drawn = (F.col("band") < F.col("cut_band")) | ((F.col("band") == F.col("cut_band")) & (F.col("order") <= F.col("cut")))
-    return rows.join(cuts, rows["src"].eqNullSafe(cuts["p_src"])).withColumn(
+    return rows.join(sent_if_small(cuts), rows["src"].eqNullSafe(cuts["p_src"])).withColumn(
         "repeats", F.col("epochs") + F.when(F.coalesce(drawn, F.lit(False)), 1).otherwise(0)
     )
 

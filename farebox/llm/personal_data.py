@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers known by their context.
 
 E-mail and IP addresses, card and phone numbers are found by their format. They
-seed a bootstrap: the words before an identifier are a lexical pattern, and
-patterns and identifiers form a graph. In a few rounds, a pattern is scored by
+seed a bootstrap: the words before an identifier are a lexical pattern, those
+after it another one, and patterns and identifiers form a graph. In a few rounds, a pattern is scored by
 the share of its identifiers that are believed to be of one kind, and an
 identifier by the patterns it occurs in. Patterns with a high score then name
 identifiers that no format covers, such as a phone number without a prefix.
@@ -13,6 +13,7 @@ gets its own result, also where ids repeat or are null.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -23,8 +24,9 @@ from farebox.llm.corpus import read_table, whole_text
 from farebox.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words before an identifier that make a pattern.
+#: Words on one side of an identifier that make a pattern, and the characters in which they are looked for.
 CONTEXT_WORDS = 2
+CONTEXT_REACH = 80
 ROUNDS = 3
 #: A pattern needs so many distinct identifiers, and a score from here on, to name new ones.
 LEAST_IDENTIFIERS, LEAST_SCORE = 5, 0.8
@@ -78,13 +80,21 @@ def formatted(text: str) -> list[tuple[int, int, int]]:
     ]
 
 
-def context(text: str, start: int) -> str:
-    """The last words of the 80 characters before an identifier, lower case."""
-    return " ".join(WORD.findall(text[max(0, start - 80) : start].lower())[-CONTEXT_WORDS:])
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The patterns around an identifier, in lower case: the last words before it, and the first ones after it."""
+    before = WORD.findall(text[max(0, start - CONTEXT_REACH) : start].lower())[-CONTEXT_WORDS:]
+    after = WORD.findall(text[end : end + CONTEXT_REACH].lower())[:CONTEXT_WORDS]
+    return [" ".join(words) for words in ([*before, "_"], ["_", *after]) if len(words) > 1]
+
+
+def identity(value: str) -> str:
+    """What tells identifiers apart: the value in lower case, or a digest of it if it is long."""
+    value = value.lower()
+    return value if len(value) <= 32 else hashlib.blake2b(value.encode(), digest_size=16).hexdigest()
 
 
 def identifiers(text: str) -> list[dict]:
-    """Formatted spans and further candidates (kind null), each with its context."""
+    """Formatted spans and further candidates (kind null), each with its contexts."""
     spans = formatted(text)
     taken = sorted((start, end) for _, start, end in spans)
     found = [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
@@ -100,7 +110,7 @@ def identifiers(text: str) -> list[dict]:
         whole = " " not in match[0] or len(re.findall("[0-9]", match[0])) in GROUPED_DIGITS and free(match)
         parts = [match] if whole else SINGLE.finditer(text, *match.span())
         found += [{"kind": None, "start": part.start(), "end": part.end()} for part in parts if free(part)]
-    return [x | {"context": context(text, x["start"]), "value": text[x["start"] : x["end"]][:64].lower()} for x in found]
+    return [x | {"contexts": contexts(text, x["start"], x["end"]), "value": identity(text[x["start"] : x["end"]])} for x in found]
 
 
 def pattern_scores(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -108,7 +118,7 @@ def pattern_scores(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     ``found`` has one row per occurrence: ``context``, ``value`` and ``kind``.
     """
-    pairs = found.filter("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind"))
+    pairs = found.groupBy("context", "value").agg(F.max("kind").alias("kind"))
     enough = pairs.groupBy("context").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_IDENTIFIERS)
     graph = pairs.join(enough, "context").checkpoint()
     belief = graph.filter("kind is not null").select("value", "kind").distinct().withColumn("belief", F.lit(1.0))
@@ -125,17 +135,18 @@ def pattern_scores(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, the formatted spans ``base`` and all ``spans`` of every row, as sorted arrays of (kind, start, end)."""
     shared_dir(docs.sparkSession)
-    item = pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "context": pa.string(), "value": pa.string()})
+    item = pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "contexts": pa.list_(pa.string()), "value": pa.string()})
     rows = map_texts(
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text(docs["text"]).alias("text")),
-        "found array<struct<kind:int,start:int,end:int,context:string,value:string>>",
+        "found array<struct<kind:int,start:int,end:int,contexts:array<string>,value:string>>",
         lambda: lambda texts: [pa.array([identifiers(text) for text in texts], pa.list_(item))],
     ).checkpoint()
-    found = rows.select("row", F.inline("found"))
-    trusted = pattern_scores(found).filter(F.col("score") >= LEAST_SCORE).groupBy("context").agg(F.max_by("kind", "score").alias("told"))
+    found = rows.select("row", F.inline("found")).withColumn("context", F.explode("contexts"))
+    trusted = pattern_scores(found).filter(F.col("score") >= LEAST_SCORE).groupBy("context").agg(F.max(F.struct("score", "kind")).alias("told"))
     more = (
         found.filter("kind is null").join(trusted, "context")
-        .groupBy("row").agg(F.collect_list(F.struct(F.col("told").alias("kind"), "start", "end")).alias("more"))
+        .groupBy("row", "start", "end").agg(F.max("told")["kind"].alias("kind"))  # both sides may tell
+        .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     )
     span = "transform(filter(found, x -> x.kind is not null), x -> struct(x.kind as kind, x.start as start, x.end as end))"
     based = rows.select("doc_id", "row", F.array_sort(F.expr(span)).alias("base")).join(more, "row", "left")

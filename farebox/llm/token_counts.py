@@ -27,6 +27,8 @@ from farebox.session import fresh_dir, path_exists, shared_dir
 TOKENIZER = "word_bpe_49k.json"
 #: A document with more tokens does not fit a training sequence.
 TOKEN_LIMIT = 2048
+#: Share of all rows from which a text counts as common.
+COMMON_SHARE = 0.001
 #: Words between ASCII white space; a comma or full stop after a last letter counts by itself.
 WORDS = re.compile(r"[^\W\d_]+(?=[.,]?(?:[ \t-\r]|\Z))|[^ \t-\r]+")
 #: Distinct words whose counts a worker remembers.
@@ -106,7 +108,17 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, by_word: bool = Tr
     distinct = texts.join(missing, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("missed")))
     counted = map_texts(distinct.select("content", "text"), "n_tokens bigint", text_counter(tokenizer, by_word))
     counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
-    return rows.join(stored(), "content").select("doc_id", "n_bytes", "n_tokens")
+    return with_counts(rows, stored()).select("doc_id", "n_bytes", "n_tokens")
+
+
+def with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_tokens`` by ``content``. Rows with a common text get it where they lie, so that they do not gather in one task."""
+    mark = F.xxhash64("content").alias("mark")
+    common = rows.select(mark).freqItems(["mark"], COMMON_SHARE).select(F.explode("mark_freqItems").alias("mark"))  # 1 / COMMON_SHARE rows at most
+    known = counts.withColumn("mark", mark).join(F.broadcast(common), "mark", "left_semi").select(F.col("content").alias("common"), F.col("n_tokens").alias("common_tokens"))
+    met = rows.join(F.broadcast(known), F.col("content") == F.col("common"), "left").drop("common")
+    here = met.filter("common_tokens is not null").withColumnRenamed("common_tokens", "n_tokens")
+    return here.unionByName(met.filter("common_tokens is null").drop("common_tokens").join(counts, "content"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:

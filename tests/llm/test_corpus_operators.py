@@ -177,6 +177,37 @@ def test_personal_data_in_groups_of_digits(spark):
     assert values("10.0.0.1 5555 and 1 2 or " + "1234 " * 6) == ["5555"] + ["1234"] * 6
 
 
+def personal_spans(text):
+    """All spans of a known format by plain regular expressions, kind by kind."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    luhn = lambda n: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(n))) % 10 == 0
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True), (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda x: 13 <= len(digits(x)) <= 19 and luhn(digits(x))), (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    ]
+    return [(kind, *m.span()) for kind, (rule, holds) in enumerate(rules) for m in re.finditer(rule, text) if holds(m[0])]
+
+
+def test_formats_equal_plain_expressions(spark):
+    """Invented texts of fragments that are, or almost are, personal data; null, empty and repeated ones too."""
+    rng = np.random.default_rng(8)
+    parts = ["a.b@ex.org", "@", "x@y", "10.0.0.1", "10.0.0.256", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (743) 555-3824", "+12", "5", "é ", " ", "  ", ".", "-", "and"]
+    texts = [None, "", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(400))]
+    rows = [(i % 390, text, None, None) for i, text in enumerate(texts)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert sorted((r.doc_id, [tuple(x) for x in r.base]) for r in found) == sorted((i, personal_spans(text or "")) for i, text, *_ in rows)
+
+
+def test_identifiers_are_known_from_either_side(spark):
+    """Invented numbers: 40 without a known format in known contexts, 40 in contexts of plain numbers."""
+    rows = [(i, f"you can phone me under +1 (743) 555-38{i:02d} after lunch break", None, None) for i in range(40)]
+    rows += [(100 + i, f"{side[0]} 555-01{i:02d}-77 {side[1]}", None, None) for i in range(40) for side in [("try me under", "some day"), ("or use", "after lunch break")][i % 2 : i % 2 + 1]]
+    rows += [(200 + i, f"the part number 555-02{i:02d}-77 is sold out", None, None) for i in range(40)]
+    rows += [(300 + i, f"you can phone me under {'9' * 70}{i:02d} after lunch break", None, None) for i in range(2)]
+    found = {r.doc_id: len(r.spans) for r in personal_data.find_personal_data(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert np.mean([found[100 + i] for i in range(40)]) >= 0.9 and not any(found[200 + i] for i in range(40)) and found[300] == found[301] == 1
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, (rng.normal(size=8) * (1 + i % 5)).tolist()) for i in range(300)] + [(7, None), (300, [None] * 8), (301, [float("nan")] * 8), (302, [0.0] * 8)]
