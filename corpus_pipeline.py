@@ -3,6 +3,12 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it
 keeps; the last returns the encoding of each. Results are written as Parquet
 before the next stage reads them, so that a lost executor costs one stage at most.
+
+Null and empty texts are ordinary documents without words; of all of them, one
+stays as their copies go. A mix takes as many words as it should without them, so
+it may leave them out. Without labels no document counts as toxic, and an empty
+table gives an empty result. Further columns are carried through all stages but
+the last, whatever their names.
 """
 
 from __future__ import annotations
