@@ -14,8 +14,9 @@ share of toxic labels, or 0 without any label.
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -46,7 +47,7 @@ def word_starts(text: str) -> set[bytes]:
     return {b" " + word[:n] for word in set(WORDS.findall(text.lower().encode())) for n in range(4, min(len(word), 12) + 1)}
 
 
-def log_likelihood(toxic: int, toxic_all: int, ordinary: int, ordinary_all: int) -> float:
+def log_likelihood(toxic: float, toxic_all: int, ordinary: int, ordinary_all: int) -> float:
     """Log-likelihood ratio of two document frequencies; 0 unless the toxic one is higher."""
     if toxic * ordinary_all <= ordinary * toxic_all:
         return 0.0
@@ -58,23 +59,51 @@ def log_likelihood(toxic: int, toxic_all: int, ordinary: int, ordinary_all: int)
     return fit(toxic, toxic_all, toxic / toxic_all) + fit(ordinary, ordinary_all, ordinary / ordinary_all) - fit(toxic, toxic_all, p) - fit(ordinary, ordinary_all, p)
 
 
+def toxic_marks(texts: list[str], toxic: list[int]) -> list[bytes]:
+    """Word beginnings that mark toxic texts, strongest first.
+
+    A text counts half as much after each mark found in it. Words that come with
+    stronger marks, such as those of a text with many copies, so lose their evidence.
+    """
+    found = defaultdict(list)
+    for at, text in enumerate(text for text, label in zip(texts, toxic) if label):
+        for word in word_starts(text):
+            found[word].append(at)
+    found = {word: places for word, places in found.items() if len(places) > 3}
+    elsewhere = Counter()
+    for text, label in zip(texts, toxic):
+        if not label:
+            elsewhere.update(found.keys() & word_starts(text))
+    n, weight = sum(toxic), np.ones(sum(toxic))
+
+    def evidence(word: bytes) -> float:
+        return log_likelihood(weight[found[word]].sum(), n, elsewhere[word], len(toxic) - n)
+
+    # Evidence only falls, so a word that still leads after its update is the strongest of all.
+    waiting = [(-evidence(word), -len(word), word) for word in found]
+    heapq.heapify(waiting)
+    chosen: list[bytes] = []
+    while waiting:
+        _, size, word = heapq.heappop(waiting)
+        now = evidence(word)
+        if now <= EVIDENCE or any(word.startswith(w) or w.startswith(word) for w in chosen):
+            continue
+        if waiting and (-now, size, word) > waiting[0]:
+            heapq.heappush(waiting, (-now, size, word))
+            continue
+        chosen.append(word)
+        weight[found[word]] /= 2
+    return chosen
+
+
 def train_dictionaries(texts: list[str], toxic: list[int]) -> tuple[bytes, bytes]:
     """Contents of the ordinary and of the toxic dictionary; what occurs most stands last, where it is cheapest to refer to."""
-    marks = Counter(word for text, label in zip(texts, toxic) if label for word in word_starts(text))
-    marks = {word: n for word, n in marks.items() if n > 3}
-    common, elsewhere = Counter(), Counter()
+    common = Counter()
     for text, label in zip(texts, toxic):
         if not label:
             common.update(WORDS.findall(text.lower().encode()))
-            elsewhere.update(marks.keys() & word_starts(text))
     ordinary = b" ".join(word for word, _ in reversed(common.most_common(ORDINARY_WORDS)))
-    n = sum(toxic)
-    ranked = sorted(((log_likelihood(k, n, elsewhere[w], len(toxic) - n), len(w), w) for w, k in marks.items()), reverse=True)
-    chosen: list[bytes] = []
-    for evidence, _, word in ranked:
-        if evidence > EVIDENCE and not any(word.startswith(w) or w.startswith(word) for w in chosen):
-            chosen.append(word)
-    return ordinary, b"".join(reversed(chosen)) + b" " + ordinary
+    return ordinary, b"".join(reversed(toxic_marks(texts, toxic))) + b" " + ordinary
 
 
 @lru_cache(4)
@@ -124,7 +153,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     """Every row as ``doc``, with ``held_out`` and ``score``, learnt from at most ``most`` labelled rows outside the held-out fold."""
     held_out = fold(docs["doc_id"], FOLDS) == HELD_OUT_FOLD
     text = whole_text(docs["text"]).alias("text")
-    sample = training_sample(docs.select("doc_id", text), labels, "toxic", ~held_out, most).select("text", "y").toPandas()
+    sample = training_sample(docs.select("doc_id", text), labels, "toxic", ~held_out, most).select("doc_id", "text", "y").toPandas()
+    sample = sample.sort_values(["doc_id", "text"])  # rows arrive in any order, but reruns must agree
     dictionaries, weights = fit(sample["text"].tolist(), sample["y"].astype(int).tolist())
 
     def start():
