@@ -183,13 +183,16 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of their group, with exactly the columns given.
+    """One document of each group, the one with the smallest id, with exactly the columns given.
 
-    Rows without an id stay; of rows with equal ids, all stay if one does.
+    Where ids repeat or are null, the digest of the text decides, and any id comes
+    before null. Rows that agree in both id and text stay or go together.
     """
-    own = F.max(F.col("doc_id") == F.col("component_id"))
-    beaten = near_groups(docs, shingle_words, max_bits).groupBy("doc_id").agg(own.alias("own")).filter("not own").select("doc_id")
-    return docs.join(beaten.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    text = whole_text(docs["text"])
+    key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.unhex(F.sha2(text, 256)).alias("digest"))
+    groups = near_groups(docs.select(key.alias("doc_id"), text.alias("text")), shingle_words, max_bits)
+    beaten = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("beaten")).distinct()
+    return docs.join(beaten.hint("shuffle_hash"), key == F.col("beaten"), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,15 +152,17 @@ def fit(texts: list[str], toxic: list[int]) -> tuple[tuple[bytes, bytes], np.nda
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Every row as ``doc``, with ``held_out`` and ``score``, learnt from at most ``most`` labelled rows outside the held-out fold."""
     held_out = fold(docs["doc_id"], FOLDS) == HELD_OUT_FOLD
-    text = whole_text(docs["text"]).alias("text")
-    sample = training_sample(docs.select("doc_id", text), labels, "toxic", ~held_out, most).select("doc_id", "text", "y").toPandas()
+    sample = training_sample(docs.select("doc_id", whole_text(docs["text"]).alias("text")), labels, "toxic", ~held_out, most).select("doc_id", "text", "y").toPandas()
     sample = sample.sort_values(["doc_id", "text"])  # rows arrive in any order, but reruns must agree
     dictionaries, weights = fit(sample["text"].tolist(), sample["y"].astype(int).tolist())
 
     def start():
         return lambda texts: [pa.array(1 / (1 + np.exp(-np.array([distances(t, dictionaries) for t in texts]) @ weights)), pa.float64())]
 
-    return map_texts(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), held_out.alias("held_out"), text), "score double", start)
+    # Numbered names cannot clash, and each text travels once.
+    names = {c: "text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)}
+    scored = map_texts(docs.select(*[docs[c].alias(name) for c, name in names.items()], held_out.alias("held_out")), "score double", start, keep=True)
+    return scored.select(F.struct(*[F.col(name).alias(c) for c, name in names.items()]).alias("doc"), "held_out", "score")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -59,6 +59,17 @@ def test_simhash_groups(spark, docs, none):
     assert near_dedup.drop_near_copies(none).count() == 0
 
 
+def test_one_near_copy_stays_also_without_an_id(spark):
+    same = [f"  {PASSAGE.upper()}", PASSAGE, f"{PASSAGE} "]  # one fingerprint, different texts
+    rows = [(None, same[0]), (None, same[1]), (7, "another text here"), (7, same[2]), (None, None), (8, "")]
+    docs = spark.createDataFrame([(i, text, None, "own") for i, text in rows], COLUMNS)
+    kept = near_dedup.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(7, "another text here"), (7, same[2]), (8, "")])
+    unnamed = near_dedup.drop_near_copies(docs.filter("doc_id is null and text is not null"))
+    assert unnamed.count() == 1
+
+
 def test_links_keep_every_component(spark):
     """Clusters of fingerprints, small leaves: the links join exactly what pairwise comparison joins."""
     rng = np.random.default_rng(5)
