@@ -41,6 +41,8 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+#: Edges that one sweep over the dissolved boundary takes, on average.
+EDGES_PER_STRIP = 4096
 EDGE_KEY_COLUMNS = ("gkey", "eid", "lx", "ly", "rx", "ry", "c1", "c2")
 
 
@@ -269,7 +271,30 @@ def reproject_vertices(boundary: DataFrame, projection: LambertConic | None) ->
     )
 
 
-def dissolve_boundary(boundary: DataFrame, projection: LambertConic | None) -> DataFrame:
+def in_strips(edges: DataFrame, edges_per_strip: int = EDGES_PER_STRIP) -> DataFrame:
+    """Cut ``edges`` at evenly spaced x, with the strip as ``gkey``, so that no task sweeps all of them.
+
+    The sweep runs along y within one range of x at a time, so the areas of the
+    strips add up to that of the whole.
+    """
+    n, low, high = edges.agg(F.count("*"), F.min("lx"), F.max("rx")).first()
+    strips = -(-n // edges_per_strip)
+    width = (high - low) / strips if strips else 0.0
+    if width <= 0:
+        return edges.withColumn("gkey", F.lit(0).cast("long"))
+    # Neighbours compute the cut between them alike, from its number.
+    cut = lambda number: F.lit(low) + number * F.lit(width)
+    nearby = F.sequence(F.floor((F.col("lx") - low) / width) - 1, F.floor((F.col("rx") - low) / width) + 1)
+    cut_up = edges.withColumn("gkey", F.explode(nearby)).withColumns({
+        "x0": F.greatest("lx", cut(F.col("gkey"))), "x1": F.least("rx", cut(F.col("gkey") + 1)),
+    }).filter("x0 < x1")
+    y = lambda x: _y_at(F.col(x), F.col("lx"), F.col("ly"), F.col("rx"), F.col("ry"))
+    return cut_up.withColumns({"y0": y("x0"), "y1": y("x1")}).select(
+        "gkey", "eid", F.col("x0").alias("lx"), F.col("y0").alias("ly"), F.col("x1").alias("rx"), F.col("y1").alias("ry"), "c1", "c2",
+    )
+
+
+def dissolve_boundary(boundary: DataFrame, projection: LambertConic | None, edges_per_strip: int = EDGES_PER_STRIP) -> DataFrame:
     """One row: feature count, the sum of each feature's own area and the area of their union."""
     rings = boundary_rings(boundary, projection)
     own = ring_areas(rings, ["feature_id"]).agg(
@@ -277,12 +302,11 @@ def dissolve_boundary(boundary: DataFrame, projection: LambertConic | None) -> D
         F.coalesce(F.sum("area_contribution"), F.lit(0.0)).alias("feature_area_sum"),
     )
     edges = edge_rows(rings, ["feature_id"], "b").select(
-        F.lit(0).cast("long").alias("gkey"), "eid", "lx", "ly", "rx", "ry",
-        F.col("c").alias("c1"), F.col("c").alias("c2"),
+        "eid", "lx", "ly", "rx", "ry", F.col("c").alias("c1"), F.col("c").alias("c2"),
     )
-    union = layered_areas(edges).select(F.lit(0).cast("long").alias("gkey"), F.col("area1").alias("boundary_area"))
-    counted = own.select(F.lit(0).cast("long").alias("gkey"), "features", "feature_area_sum")
-    return counted.join(union, "gkey", "left").select(
+    union = layered_areas(in_strips(edges, edges_per_strip)).agg(F.sum("area1").alias("boundary_area"))
+    counted = own.withColumn("gkey", F.lit(0))
+    return counted.join(union.withColumn("gkey", F.lit(0)), "gkey", "left").select(
         F.col("features").cast("long"),
         "feature_area_sum",
         F.coalesce("boundary_area", F.lit(0.0)).alias("boundary_area"),

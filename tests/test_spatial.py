@@ -101,6 +101,19 @@ def test_overlay_agrees_with_sampling_on_random_shapes(spark):
     assert row["zone_area"] == pytest.approx(hits_zone * cell, rel=0.01)
 
 
+def test_dissolved_area_does_not_depend_on_strips(spark):
+    rng = random.Random(11)
+    shapes = [polygon_feature(_star(5.0 * i, rng.random(), 6.0, 19, rng)) for i in range(4)]
+    shapes += [polygon_feature(square(40, 0, 50, 10), square(42, 2, 48, 8)), polygon_feature(square(45, 0, 55, 10))]
+    b = spark.createDataFrame([(i, json.dumps(f)) for i, f in enumerate(shapes)], "feature_id long, geometry string")
+    whole, cut = (spatial.dissolve_boundary(boundary_polygons(b), None, n).first() for n in (10_000, 7))
+    assert cut["boundary_area"] == pytest.approx(whole["boundary_area"], rel=1e-12)
+    assert cut["features"] == 6 and cut["boundary_area"] < cut["feature_area_sum"]
+    squares = spatial.dissolve_boundary(boundary_polygons(b.filter("feature_id > 3")), None, 2).first()
+    assert squares["boundary_area"] == pytest.approx(150 - 3 * 6)  # the hole is half covered
+    assert spatial.dissolve_boundary(boundary_polygons(b.limit(0)), None).first()["boundary_area"] == 0.0
+
+
 def test_projection_origin_and_python_agree(spark):
     lcc = LambertConic(lat_1=40.62, lat_2=40.98, lat_0=40.05, lon_0=-74.02, false_easting_ft=1_000_000.0,
                        false_northing_ft=50_000.0, foot_m=0.3048, ellipsoid_a_m=6378137.0,
